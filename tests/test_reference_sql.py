@@ -1,0 +1,20 @@
+"""Every query with reference SQL returns the rows that SQL states, on real and odd data."""
+
+from __future__ import annotations
+
+import pytest
+
+from client_marts import jobs
+from client_marts.plans import sql as reference_sql
+from tests.oracle import assert_same_rows, duckdb_result
+
+ORDERED = {"period_revenue_sorted"}
+
+
+@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, data_root, name, folder):
+    data_dir = f"{data_root}/{folder}"
+    expected = duckdb_result(reference_sql.load(name), data_dir)
+    got = getattr(jobs, name)(spark, data_dir)
+    assert_same_rows(got, expected, rel_tol=1e-7, abs_tol=1e-9, ordered=name in ORDERED)

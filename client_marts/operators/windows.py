@@ -51,11 +51,13 @@ def period_over_period(totals: DataFrame, key: str = "client_id", date_col: str
     months, with ``frame='calendar'`` a frame covers exactly h calendar months
     and may hold fewer rows.
     """
-    cols = [F.col(c) for c in totals.columns]
+    sums = [F.col(c) for c in totals.columns]
     for h in horizons:
         trailing = trailing_sum(value, key, date_col, h, frame).cast(TOTAL_TYPE)
         previous = previous_sum(value, key, date_col, h, frame).cast(TOTAL_TYPE)
-        cols += [trailing.alias(f"trailing_{h}"), previous.alias(f"previous_{h}")]
-    out = totals.select(*cols)
-    return out.withColumns({f"flag_{h}": growth_flag(F.col(f"trailing_{h}") - F.col(f"previous_{h}"))
-                            for h in horizons})
+        sums += [trailing.alias(f"trailing_{h}"), previous.alias(f"previous_{h}")]
+    out = [F.col(c) for c in totals.columns]
+    for h in horizons:
+        t, p = F.col(f"trailing_{h}"), F.col(f"previous_{h}")
+        out += [t, p, growth_flag(t - p).alias(f"flag_{h}")]
+    return totals.select(*sums).select(*out)

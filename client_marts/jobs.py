@@ -9,10 +9,11 @@ shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from client_marts.operators import periods
-from client_marts.plans import marts
-from client_marts.sources.readers import read_input, read_inputs
+from client_marts.operators import periods, sketches
+from client_marts.plans import address, churn, clv, marts, quality, revenue, segments
+from client_marts.sources.readers import input_sizes, read_input, read_inputs
 
 
 def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -129,3 +130,255 @@ def revenue_period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_address_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest state and largest ZIP per client, taken separately."""
     return marts.client_address_max(read_input(spark, data_dir, "client_address"))
+
+
+# --------------------------------------------------------------------------- revenue feed
+
+def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product id in the revenue feed with its row count."""
+    return revenue.distinct_products(read_input(spark, data_dir, "client_revenue"))
+
+
+def revenue_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue feed with identical deliveries reduced to one copy."""
+    return revenue.revenue_dedup(read_input(spark, data_dir, "client_revenue"))
+
+
+def revenue_with_product_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each revenue row with its product's reduced dictionary name."""
+    rev, products = _read(spark, data_dir, "client_revenue", "product_dict")
+    return revenue.revenue_with_product_name(rev, products)
+
+
+def revenue_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each data-quality check of the revenue feed."""
+    rev, products = _read(spark, data_dir, "client_revenue", "product_dict")
+    return revenue.revenue_quality_report(rev, products)
+
+
+def late_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rows and late revenue per reporting month (45-day lag)."""
+    return revenue.late_revenue_rows(read_input(spark, data_dir, "client_revenue"))
+
+
+def revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client-month totals as known at the default cutoff."""
+    return revenue.revenue_as_of(read_input(spark, data_dir, "client_revenue"))
+
+
+def growth_flags_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth flags as a run at the default cutoff would have seen them."""
+    return revenue.growth_flags_as_of(read_input(spark, data_dir, "client_revenue"))
+
+
+def revenue_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivered version of each account-month."""
+    return revenue.revenue_latest_version(read_input(spark, data_dir, "client_revenue"))
+
+
+def product_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit, clients and rows per product and month."""
+    return revenue.product_monthly_revenue(read_input(spark, data_dir, "client_revenue"))
+
+
+def product_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the latest month's clients holding each product."""
+    return revenue.product_penetration(read_input(spark, data_dir, "client_revenue"))
+
+
+def product_cross_holding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients holding each pair of products in the latest month."""
+    return revenue.product_cross_holding(read_input(spark, data_dir, "client_revenue"))
+
+
+def client_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last month, active months and lifetime revenue per client."""
+    return revenue.client_tenure(read_input(spark, data_dir, "client_revenue"))
+
+
+def client_flow_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active, new and lost clients per month."""
+    return revenue.client_flow_monthly(read_input(spark, data_dir, "client_revenue"))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of each first-revenue-month cohort k months later."""
+    return revenue.retention_cohorts(read_input(spark, data_dir, "client_revenue"))
+
+
+def yoy_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client-month revenue against the same month a year earlier."""
+    return revenue.yoy_revenue_growth(read_input(spark, data_dir, "client_revenue"))
+
+
+def rolling_12m_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client revenue over the 12 calendar months ending at each of its months."""
+    return revenue.rolling_12m_revenue(read_input(spark, data_dir, "client_revenue"))
+
+
+def top_clients_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred clients with the most revenue over the last 12 months."""
+    return revenue.top_clients_revenue(read_input(spark, data_dir, "client_revenue"))
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of last-12-month revenue from the top 1, 10 and 50 percent of clients."""
+    return revenue.revenue_concentration(read_input(spark, data_dir, "client_revenue"))
+
+
+# --------------------------------------------------------------------------- churn
+
+def current_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients scored at the latest scoring date with the models that scored them."""
+    return churn.current_clients(read_input(spark, data_dir, "scores"))
+
+
+def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and churn rate per business segment and month."""
+    scores, business = _read(spark, data_dir, "scores", "business_segment")
+    return churn.churn_rate_by_segment(scores, business)
+
+
+def churn_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of every churn model."""
+    return churn.churn_model_auc(read_input(spark, data_dir, "scores"))
+
+
+def churn_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lift per score decile of every model."""
+    return churn.churn_score_deciles(read_input(spark, data_dir, "scores"))
+
+
+def score_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-on-month population stability index of every model's scores."""
+    return churn.score_drift_psi(read_input(spark, data_dir, "scores"))
+
+
+def score_model_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of models 1 and 2 per sample and month."""
+    return churn.score_model_correlation(read_input(spark, data_dir, "scores"))
+
+
+def churn_flags_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed churn rate per CLV cohort and month."""
+    scores, clv_rows = _read(spark, data_dir, "scores", "clv_projection")
+    return churn.churn_flags_by_cohort(scores, clv_rows)
+
+
+# --------------------------------------------------------------------------- CLV
+
+def clv_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients and CLV per cohort at the last actual month."""
+    return clv.clv_cohort_summary(read_input(spark, data_dir, "clv_projection"))
+
+
+def forecast_clv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast CLV per month and cohort."""
+    return clv.forecast_clv_by_cohort(read_input(spark, data_dir, "clv_projection"))
+
+
+def clv_change_12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's CLV and cohort change over the year to the last actual month."""
+    return clv.clv_change_12m(read_input(spark, data_dir, "clv_projection"))
+
+
+def observed_cohort_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed month-to-month moves between CLV cohorts."""
+    return clv.observed_cohort_transitions(read_input(spark, data_dir, "clv_projection"))
+
+
+def revenue_by_cohort_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients and revenue per CLV cohort and month."""
+    clv_rows, rev = _read(spark, data_dir, "clv_projection", "client_revenue")
+    return clv.revenue_by_cohort_month(clv_rows, rev)
+
+
+def cohort_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected clients per cohort over the next twelve transition steps."""
+    clv_rows, matrix = _read(spark, data_dir, "clv_projection", "transition_matrix")
+    return clv.cohort_projection(clv_rows, matrix)
+
+
+def stationary_cohort_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-run cohort shares implied by the pooled transition matrix."""
+    return clv.stationary_cohort_mix(read_input(spark, data_dir, "transition_matrix"))
+
+
+# --------------------------------------------------------------------------- segments and addresses
+
+def business_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a client moved between business segments."""
+    return segments.business_segment_changes(read_input(spark, data_dir, "business_segment"))
+
+
+def segment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client-months carrying more than one business segment."""
+    return segments.segment_conflicts(read_input(spark, data_dir, "business_segment"))
+
+
+def segmentation_run_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of segmentation runs 1 and 2."""
+    return segments.segmentation_run_crosstab(read_input(spark, data_dir, "segmentation"))
+
+
+def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and share per business segment."""
+    rev, business = _read(spark, data_dir, "client_revenue", "business_segment")
+    return segments.segment_revenue_share(rev, business)
+
+
+def growth_flags_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of growing clients per business segment and horizon."""
+    rev, business = _read(spark, data_dir, "client_revenue", "business_segment")
+    return segments.growth_flags_by_segment(rev, business)
+
+
+def client_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address validity intervals per client."""
+    return address.client_address_history(read_input(spark, data_dir, "client_address"))
+
+
+# --------------------------------------------------------------------------- inputs and sketches
+
+def read_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and check the eight inputs and report their row counts."""
+    return input_sizes(read_inputs(spark, data_dir))
+
+
+def input_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered more than once in each input."""
+    return quality.input_duplicate_report(read_inputs(spark, data_dir))
+
+
+def clv_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored CLV label with counts and date range."""
+    return quality.clv_label_report(read_input(spark, data_dir, "clv_projection"))
+
+
+def approx_distinct_clients_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct clients with revenue per month."""
+    rev = read_input(spark, data_dir, "client_revenue").where(F.col("reporting_date").isNotNull())
+    return rev.groupBy("reporting_date").agg(
+        sketches.approx_distinct("client_id").alias("clients_estimate"))
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of row revenue per product."""
+    rev = read_input(spark, data_dir, "client_revenue").where(F.col("revenue").isNotNull())
+    out = rev.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("rows"), sketches.approx_quantiles("revenue", [0.5, 0.9, 0.99]).alias("q"))
+    return out.select("product_id", "rows", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th score percentiles per sample, model and month."""
+    scores = read_input(spark, data_dir, "scores").where(F.col("score").isNotNull())
+    out = scores.groupBy("sample_id", "model_id", "reporting_date").agg(
+        F.count(F.lit(1)).alias("rows"), sketches.approx_quantiles("score", [0.1, 0.5, 0.9]).alias("q"))
+    return out.select("sample_id", "model_id", "reporting_date", "rows",
+                      *[F.col("q")[i].alias(n) for i, n in enumerate(["p10", "p50", "p90"])])
+
+
+def heavy_hitter_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients holding at least 1 percent of all revenue rows."""
+    return sketches.heavy_hitters(read_input(spark, data_dir, "client_revenue"), "client_id", 0.01)

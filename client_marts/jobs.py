@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from client_marts.operators import periods, sketches
-from client_marts.plans import address, churn, clv, marts, quality, revenue, segments
+from client_marts.plans import address, churn, clv, incremental, marts, pipeline, quality, revenue, segments
+from client_marts.session import location_tag, shared_dir, warehouse_dir
 from client_marts.sources.readers import input_sizes, read_input, read_inputs
+from client_marts.sources.sinks import ParquetTableStore
+from client_marts.streaming import revenue_stream
 
 
 def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -50,27 +53,27 @@ def churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revenue row with its product and a flat 30 percent profit."""
-    revenue, products = _read(spark, data_dir, "client_revenue", "product_dict")
-    return marts.product_revenue(revenue, products)
+    rev, products = _read(spark, data_dir, "client_revenue", "product_dict")
+    return marts.product_revenue(rev, products)
 
 
 def clv_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """CLV timeline with segments of segmentation run 1."""
-    clv, business, seg = _read(spark, data_dir, "clv_projection", "business_segment", "segmentation")
-    return marts.clv_timeline(clv, business, seg, seg_id=1)
+    clv_rows, business, seg = _read(spark, data_dir, "clv_projection", "business_segment", "segmentation")
+    return marts.clv_timeline(clv_rows, business, seg, seg_id=1)
 
 
 def clv_timeline_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """CLV timeline matched against every segmentation run."""
-    clv, business, seg = _read(spark, data_dir, "clv_projection", "business_segment", "segmentation")
-    return marts.clv_timeline(clv, business, seg, seg_id=None)
+    clv_rows, business, seg = _read(spark, data_dir, "clv_projection", "business_segment", "segmentation")
+    return marts.clv_timeline(clv_rows, business, seg, seg_id=None)
 
 
 def _snapshot(spark, data_dir, geo="address", collapse=False):
-    clv, business, seg, address, revenue = _read(
+    clv_rows, business, seg, addresses, rev = _read(
         spark, data_dir, "clv_projection", "business_segment", "segmentation", "client_address",
         "client_revenue")
-    return marts.client_snapshot(clv, business, seg, address if geo == "address" else None, revenue,
+    return marts.client_snapshot(clv_rows, business, seg, addresses if geo == "address" else None, rev,
                                  seg_id=1, geo=geo, collapse=collapse)
 
 
@@ -91,24 +94,24 @@ def client_snapshot_synthetic_geo(spark: SparkSession, data_dir: str) -> DataFra
 
 def cohort_avg_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average client-month revenue per CLV cohort over the year to the latest revenue month."""
-    revenue, clv, business, seg = _read(
+    rev, clv_rows, business, seg = _read(
         spark, data_dir, "client_revenue", "clv_projection", "business_segment", "segmentation")
-    return marts.cohort_avg_revenue(marts.clv_timeline(clv, business, seg), revenue)
+    return marts.cohort_avg_revenue(marts.clv_timeline(clv_rows, business, seg), rev)
 
 
 def cohort_avg_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average CLV per cohort at the latest revenue month."""
-    revenue, clv, business, seg = _read(
+    rev, clv_rows, business, seg = _read(
         spark, data_dir, "client_revenue", "clv_projection", "business_segment", "segmentation")
-    return marts.cohort_avg_clv(marts.clv_timeline(clv, business, seg), revenue)
+    return marts.cohort_avg_clv(marts.clv_timeline(clv_rows, business, seg), rev)
 
 
 # --------------------------------------------------------------------------- building blocks
 
 def anchor_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four anchor dates in one row."""
-    revenue, scores, clv = _read(spark, data_dir, "client_revenue", "scores", "clv_projection")
-    return periods.anchor_dates(revenue, scores, clv)
+    rev, scores, clv_rows = _read(spark, data_dir, "client_revenue", "scores", "clv_projection")
+    return periods.anchor_dates(rev, scores, clv_rows)
 
 
 def period_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,11 +343,6 @@ def client_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- inputs and sketches
 
-def read_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open and check the eight inputs and report their row counts."""
-    return input_sizes(read_inputs(spark, data_dir))
-
-
 def input_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows delivered more than once in each input."""
     return quality.input_duplicate_report(read_inputs(spark, data_dir))
@@ -382,3 +380,105 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients holding at least 1 percent of all revenue rows."""
     return sketches.heavy_hitters(read_input(spark, data_dir, "client_revenue"), "client_id", 0.01)
+
+
+# --------------------------------------------------------------------------- published tables and state
+
+def _job_dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
+    """Where a job publishes tables and keeps progress, separate per input location."""
+    tag = location_tag(data_dir)
+    return (warehouse_dir(spark, "client_marts", job, tag), shared_dir(spark, "client_marts", job, tag))
+
+
+def read_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the eight inputs, check their declared columns and report row counts."""
+    return input_sizes(read_inputs(spark, data_dir))
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly run: build the nine marts, replace their tables, report row counts read back."""
+    target, _ = _job_dirs(spark, "publish_marts", data_dir)
+    return pipeline.publish_marts(spark, read_inputs(spark, data_dir), ParquetTableStore(spark, target))
+
+
+def growth_flags_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the growth-flag table twice and read it back."""
+    target, _ = _job_dirs(spark, "growth_flags_table_roundtrip", data_dir)
+    flags = marts.growth_flags(read_input(spark, data_dir, "client_revenue"))
+    return pipeline.replace_twice_and_read(flags, ParquetTableStore(spark, target), "growth_flags")
+
+
+def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the inputs and main marts as views and answer an analyst question in SQL.
+
+    The question: per CLV cohort at the latest revenue month, how many clients
+    are in the growth-flag mart and how many of them grew over 3 periods.
+    """
+    inputs = read_inputs(spark, data_dir)
+    timeline = marts.clv_timeline(inputs["clv_projection"], inputs["business_segment"], inputs["segmentation"])
+    views = dict(inputs)
+    views.update({"growth_flags": marts.growth_flags(inputs["client_revenue"]), "clv_timeline": timeline})
+    pipeline.register_views(spark, views)
+    return spark.sql(SQL_OVER_VIEWS_QUESTION)
+
+
+SQL_OVER_VIEWS_QUESTION = """
+SELECT t.clv_cohort, COUNT(DISTINCT g.client_id) AS clients,
+       COUNT(DISTINCT CASE WHEN g.flag_3m = 1 THEN g.client_id END) AS growing_3m
+FROM growth_flags g
+JOIN clv_timeline t ON t.client_id = g.client_id AND t.reporting_date = g.reporting_date
+GROUP BY t.clv_cohort
+"""
+
+
+def revenue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean and quarantined revenue rows to their own tables; return the quarantined rows."""
+    target, _ = _job_dirs(spark, "revenue_quarantine", data_dir)
+    rev, products = _read(spark, data_dir, "client_revenue", "product_dict")
+    clean, quarantined = revenue.revenue_quarantine(rev, products)
+    store = ParquetTableStore(spark, target)
+    store.replace("clean", clean)
+    store.replace("quarantined", quarantined)
+    return store.read("quarantined")
+
+
+def period_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every daily load of the revenue feed not yet applied into the stored totals."""
+    target, _ = _job_dirs(spark, "period_totals_upsert", data_dir)
+    table = incremental.totals_table(spark, target)
+    incremental.merge_revenue_loads(table, read_input(spark, data_dir, "client_revenue"))
+    return table.read()
+
+
+def latest_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every monthly score load not yet applied into the current-score table."""
+    target, _ = _job_dirs(spark, "latest_score_upsert", data_dir)
+    table = incremental.scores_table(spark, target)
+    incremental.merge_score_loads(table, read_input(spark, data_dir, "scores"))
+    return table.read()
+
+
+def client_address_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge address changes into the current-address table and return it."""
+    target, _ = _job_dirs(spark, "client_address_latest", data_dir)
+    table = incremental.address_table(spark, target)
+    incremental.merge_address_loads(table, read_input(spark, data_dir, "client_address"))
+    return table.read().select(*address.ADDRESS_COLUMNS)
+
+
+def period_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client-month totals kept current by a stream over the revenue feed."""
+    target, checkpoint = _job_dirs(spark, "period_totals_stream", data_dir)
+    return revenue_stream.period_totals_stream(spark, data_dir, "client_revenue.parquet", target, checkpoint)
+
+
+def growth_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth flags kept current by a stream over the revenue feed."""
+    target, checkpoint = _job_dirs(spark, "growth_flags_stream", data_dir)
+    return revenue_stream.growth_flags_stream(spark, data_dir, "client_revenue.parquet", target, checkpoint)
+
+
+def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-row counts per reporting month kept current by a stream over the revenue feed."""
+    target, checkpoint = _job_dirs(spark, "late_rows_stream", data_dir)
+    return revenue_stream.late_rows_stream(spark, data_dir, "client_revenue.parquet", target, checkpoint)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from client_marts.operators import periods, sketches
-from client_marts.plans import address, churn, clv, incremental, marts, pipeline, quality, revenue, segments
+from client_marts.plans import (
+    address, churn, clv, incremental, marts, models, pipeline, quality, revenue, segments)
 from client_marts.session import location_tag, shared_dir, warehouse_dir
 from client_marts.sources.readers import input_sizes, read_input, read_inputs
 from client_marts.sources.sinks import ParquetTableStore
@@ -482,3 +483,28 @@ def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-row counts per reporting month kept current by a stream over the revenue feed."""
     target, checkpoint = _job_dirs(spark, "late_rows_stream", data_dir)
     return revenue_stream.late_rows_stream(spark, data_dir, "client_revenue.parquet", target, checkpoint)
+
+
+# --------------------------------------------------------------------------- models
+
+def churn_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isotonic calibration of the production churn score, summarised per decile."""
+    return models.churn_score_calibration(read_input(spark, data_dir, "scores"))
+
+
+def churn_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the churn model from revenue and segment history; score every labelled client-month."""
+    rev, business, scores = _read(spark, data_dir, "client_revenue", "business_segment", "scores")
+    return models.churn_model_train(rev, business, scores)
+
+
+def behavioral_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the behavioural segmentation by clustering revenue behaviour."""
+    rev, seg, business = _read(spark, data_dir, "client_revenue", "segmentation", "business_segment")
+    return models.behavioral_clustering(rev, seg, business)
+
+
+def clv_projection_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild CLV actuals, cohorts and a six-month forecast from revenue and the transition matrix."""
+    rev, clv_rows, matrix = _read(spark, data_dir, "client_revenue", "clv_projection", "transition_matrix")
+    return models.clv_projection_model(rev, clv_rows, matrix)

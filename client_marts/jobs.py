@@ -386,9 +386,16 @@ def heavy_hitter_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- published tables and state
 
 def _job_dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
-    """Where a job publishes tables and keeps progress, separate per input location."""
-    tag = location_tag(data_dir)
-    return (warehouse_dir(spark, "client_marts", job, tag), shared_dir(spark, "client_marts", job, tag))
+    """Where a job publishes tables and keeps progress.
+
+    Tables go under the warehouse, one folder per input location.  Progress
+    belongs to a pair of source and published table, so its folder in the
+    shared checkpoint location is keyed by both: a new target never resumes
+    from progress that was made for another.
+    """
+    target = warehouse_dir(spark, "client_marts", job, location_tag(data_dir))
+    progress = shared_dir(spark, "client_marts", job, location_tag(f"{data_dir}|{target}"))
+    return target, progress
 
 
 def read_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:

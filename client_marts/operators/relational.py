@@ -79,3 +79,36 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 65_536,
     pieces = pieces.repartition(spread, *keys) if spread else pieces.repartition(*keys)
     out = pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
     return out.drop("_n", "_chunk", "_size", "_copy")
+
+
+def select_run(df: DataFrame, **ids) -> DataFrame:
+    """Rows of one run: every keyword is a column that must equal its value.
+
+    ``select_run(scores, sample_id=1, model_id=2)``; a None value keeps every run.
+    """
+    for col, value in ids.items():
+        if value is not None:
+            df = df.where(F.col(col) == F.lit(value))
+    return df
+
+
+def active_history(rows: DataFrame, population: DataFrame, key: str = "client_id",
+                   date_col: str = "reporting_date") -> DataFrame:
+    """The whole history in ``rows`` of the keys present at ``population``'s latest date.
+
+    A left semi-join: each row is kept once, whatever the number of matches.
+    """
+    latest_date = population.select(F.max(date_col)).scalar()
+    present = population.where(F.col(date_col) == latest_date).select(key).distinct()
+    return rows.join(present, key, "left_semi")
+
+
+def carry_forward(rows: DataFrame, attrs: DataFrame, anchor, key: str = "client_id",
+                  date_col: str = "reporting_date") -> DataFrame:
+    """Give every row the distinct attribute values its key had exactly at ``anchor``.
+
+    This is not an as-of join: a key without a row dated exactly ``anchor``
+    gets nulls, even if it has earlier rows.  Several values multiply rows.
+    """
+    snapshot = attrs.where(F.col(date_col) == anchor).drop(date_col).distinct()
+    return rows.join(snapshot, key, "left")

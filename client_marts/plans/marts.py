@@ -21,10 +21,9 @@ from client_marts.functions.expressions import (
     synthetic_id)
 from client_marts.operators.features import category_values, indicator_name, one_hot
 from client_marts.operators.periods import (
-    at_anchor, forecast_start, last_actual_date, latest, revenue_date, score_date, split_at,
-    trailing_months)
+    at_anchor, forecast_start, last_actual_date, revenue_date, score_date, split_at, trailing_months)
 from client_marts.operators.relational import (
-    collapse_max, enrich, expand_counts, mean_by, period_totals)
+    active_history, carry_forward, collapse_max, enrich, expand_counts, mean_by, period_totals, select_run)
 from client_marts.operators.windows import DEFAULT_HORIZONS, period_over_period
 
 KEY = ["client_id", "reporting_date"]
@@ -82,7 +81,7 @@ def cohort_transitions(transition_matrix: DataFrame) -> DataFrame:
 
 def current_client_ids(scores: DataFrame, sample_id: int = 1) -> DataFrame:
     """Distinct clients with any row of the sample, any model, at ``score_date``."""
-    sample = scores.where(F.col("sample_id") == F.lit(sample_id))
+    sample = select_run(scores, sample_id=sample_id)
     return at_anchor(sample, score_date(scores, sample_id)).select("client_id").distinct()
 
 
@@ -92,8 +91,8 @@ def current_client_rows(scores: DataFrame, sample_id: int = 1, model_id: int = 2
     Current means scored by any model of the sample at ``score_date``; the model
     filter applies only to the rows returned.  Repeated rows are kept.
     """
-    rows = scores.where((F.col("sample_id") == F.lit(sample_id)) & (F.col("model_id") == F.lit(model_id)))
-    return rows.join(current_client_ids(scores, sample_id), "client_id", "left_semi")
+    sample = select_run(scores, sample_id=sample_id)
+    return active_history(select_run(sample, model_id=model_id), sample)
 
 
 def churn_scores(scores: DataFrame, sample_id: int = 1, model_id: int = 2) -> DataFrame:
@@ -131,9 +130,7 @@ TIMELINE_COLUMNS = ["client_id", "reporting_date", "clv_cohort", "clv", "busines
 
 def segmentation_run(segmentation: DataFrame, seg_id: int | None) -> DataFrame:
     """Rows of one clustering run, or of every run when ``seg_id`` is None."""
-    if seg_id is None:
-        return segmentation
-    return segmentation.where(F.col("seg_id") == F.lit(seg_id))
+    return select_run(segmentation, seg_id=seg_id)
 
 
 def clv_timeline(clv_projection: DataFrame, business_segment: DataFrame, segmentation: DataFrame,
@@ -156,9 +153,7 @@ def clv_timeline(clv_projection: DataFrame, business_segment: DataFrame, segment
 
     before, after = split_at(base, start)
     past = enrich(enrich(before, business, KEY), behaviour, KEY)
-    business_t0 = at_anchor(business, t0).drop("reporting_date").distinct()
-    behaviour_t0 = at_anchor(behaviour, t0).drop("reporting_date").distinct()
-    future = enrich(enrich(after, business_t0, "client_id"), behaviour_t0, "client_id")
+    future = carry_forward(carry_forward(after, business, t0), behaviour, t0)
     return past.select(*TIMELINE_COLUMNS).unionByName(future.select(*TIMELINE_COLUMNS)).distinct()
 
 

@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from client_marts.operators.windows import TOTAL_TYPE
@@ -57,9 +58,14 @@ def write_epoch(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_published(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """The newest value of every key over all written epochs."""
-    updates = spark.read.parquet(f"{target}/updates")
+def read_published(spark: SparkSession, target: str, keys: Sequence[str], empty: DataFrame | None = None) -> DataFrame:
+    """The newest value of every key over all written epochs (``empty`` before the first one)."""
+    try:
+        updates = spark.read.parquet(f"{target}/updates")
+    except AnalysisException:
+        if empty is None:
+            raise
+        return empty.limit(0)
     values = [c for c in updates.columns if c not in keys and c != "epoch"]
     best = updates.groupBy(*keys).agg(F.max(F.struct("epoch", *values)).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -88,7 +94,7 @@ def period_totals_stream(spark: SparkSession, directory: str, file_pattern: str,
     stream = read_revenue_stream(spark, directory, file_pattern, max_files_per_trigger)
     query = start_publishing(streaming_period_totals(stream), target, checkpoint)
     query.awaitTermination()
-    return read_published(spark, target, TOTALS_KEYS)
+    return read_published(spark, target, TOTALS_KEYS, _batch_shape(spark, streaming_period_totals))
 
 
 def late_rows_stream(spark: SparkSession, directory: str, file_pattern: str, target: str, checkpoint: str,
@@ -97,7 +103,7 @@ def late_rows_stream(spark: SparkSession, directory: str, file_pattern: str, tar
     stream = read_revenue_stream(spark, directory, file_pattern, max_files_per_trigger)
     query = start_publishing(streaming_late_rows(stream), target, checkpoint)
     query.awaitTermination()
-    return read_published(spark, target, ["reporting_date"])
+    return read_published(spark, target, ["reporting_date"], _batch_shape(spark, streaming_late_rows))
 
 
 def flags_from_totals(totals: DataFrame) -> DataFrame:
@@ -117,10 +123,20 @@ def growth_flags_stream(spark: SparkSession, directory: str, file_pattern: str,
     """
     stream = read_revenue_stream(spark, directory, file_pattern, max_files_per_trigger)
 
+    empty_totals = _batch_shape(spark, streaming_period_totals)
+
     def refresh(_batch: DataFrame, _epoch_id: int) -> None:
-        flags = flags_from_totals(read_published(spark, target, TOTALS_KEYS))
+        flags = flags_from_totals(read_published(spark, target, TOTALS_KEYS, empty_totals))
         flags.write.mode("overwrite").parquet(f"{target}/flags")
 
     query = start_publishing(streaming_period_totals(stream), target, checkpoint, after_batch=refresh)
     query.awaitTermination()
-    return spark.read.parquet(f"{target}/flags")
+    try:
+        return spark.read.parquet(f"{target}/flags")
+    except AnalysisException:
+        return flags_from_totals(empty_totals)
+
+
+def _batch_shape(spark: SparkSession, aggregate) -> DataFrame:
+    """An empty DataFrame with the columns ``aggregate`` produces."""
+    return aggregate(spark.createDataFrame([], schema_of("client_revenue")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from client_marts import jobs
+from client_marts import jobs, steps
 from client_marts.plans import sql as reference_sql
 from tests.oracle import assert_same_rows, duckdb_result
 
@@ -16,5 +16,6 @@ ORDERED = {"period_revenue_sorted"}
 def test_matches_reference_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     expected = duckdb_result(reference_sql.load(name), data_dir)
-    got = getattr(jobs, name)(spark, data_dir)
+    job = getattr(jobs, name, None) or getattr(steps, name)
+    got = job(spark, data_dir)
     assert_same_rows(got, expected, rel_tol=1e-7, abs_tol=1e-9, ordered=name in ORDERED)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from client_marts.functions.expressions import indicator
 
@@ -17,16 +16,15 @@ MAX_CATEGORIES = 1000
 def category_values(df: DataFrame, col: str, limit: int = MAX_CATEGORIES) -> list:
     """The sorted distinct values of ``col`` (null last), fetched to the driver.
 
-    This is the one driver fetch of the library: the result decides output
-    columns, so it must be known while the plan is built.  It is bounded: the
-    distinct values are computed on the executors and at most ``limit + 1`` of
-    them are fetched; more than ``limit`` raises instead of growing the schema.
+    The result decides output columns, so it must be known while the plan is
+    built.  The fetch is bounded: the distinct values are computed on the
+    executors and at most ``limit + 1`` of them reach the driver; more than
+    ``limit`` raises instead of growing the schema.
     """
-    rows = (df.select(col).distinct().orderBy(F.col(col).asc_nulls_last())
-            .limit(limit + 1).collect())
+    rows = df.select(col).distinct().limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"column {col!r} has more than {limit} distinct values")
-    return [r[0] for r in rows]
+    return sorted((r[0] for r in rows), key=lambda v: (v is None, v if v is not None else 0))
 
 
 def indicator_name(prefix: str, value) -> str:

@@ -1,8 +1,8 @@
 """Per-client period-over-period window sums.
 
-All frames of all horizons share one window specification (partition by
-client, order by date), so Spark plans them as a single Window operator over a
-single sort, with no self-joins between horizons.
+All frames of all horizons share one partitioning and order (client, then
+date), so Spark plans them over a single sort, with no self-joins between
+horizons.
 """
 
 from __future__ import annotations
@@ -41,6 +41,42 @@ def previous_sum(value: str, key: str, date_col: str, h: int, frame: str = "rows
     return F.sum(value).over(w)
 
 
+def _row_frames(totals: DataFrame, key: str, date_col: str, value: str, horizons: Sequence[int]) -> DataFrame:
+    """Row-frame sums from running totals: each frame is a difference of two prefix sums.
+
+    A bounded sliding frame is re-aggregated by Spark every time it moves; the
+    running sum and running count of non-null values are computed once per row
+    and every frame sum becomes ``C[i] - C[i - h]``, exact for decimals.  A
+    frame with no non-null value (or no row at all) is null, as with ``sum``.
+    """
+    order = Window.partitionBy(key).orderBy(date_col)
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.col(value)
+    base = totals.select(*[F.col(c) for c in totals.columns],
+                         F.sum(F.coalesce(v, F.lit(0))).over(running).alias("_c"),
+                         F.count(v).over(running).alias("_n"))
+    cols = [F.col(c) for c in totals.columns]
+    for h in horizons:
+        c_h = F.lag("_c", h).over(order)
+        n_h = F.lag("_n", h).over(order)
+        c_2h = F.coalesce(F.lag("_c", 2 * h).over(order), F.lit(0))
+        n_2h = F.coalesce(F.lag("_n", 2 * h).over(order), F.lit(0))
+        trailing = F.when(F.col("_n") - F.coalesce(n_h, F.lit(0)) > 0, F.col("_c") - F.coalesce(c_h, F.lit(0)))
+        previous = F.when(n_h - n_2h > 0, c_h - c_2h)
+        cols += [trailing.cast(TOTAL_TYPE).alias(f"trailing_{h}"), previous.cast(TOTAL_TYPE).alias(f"previous_{h}")]
+    return base.select(*cols)
+
+
+def _calendar_frames(totals: DataFrame, key: str, date_col: str, value: str,
+                     horizons: Sequence[int]) -> DataFrame:
+    sums = [F.col(c) for c in totals.columns]
+    for h in horizons:
+        trailing = trailing_sum(value, key, date_col, h, "calendar").cast(TOTAL_TYPE)
+        previous = previous_sum(value, key, date_col, h, "calendar").cast(TOTAL_TYPE)
+        sums += [trailing.alias(f"trailing_{h}"), previous.alias(f"previous_{h}")]
+    return totals.select(*sums)
+
+
 def period_over_period(totals: DataFrame, key: str = "client_id", date_col: str = "reporting_date",
                        value: str = "total_revenue", horizons: Sequence[int] = DEFAULT_HORIZONS,
                        frame: str = "rows") -> DataFrame:
@@ -49,15 +85,17 @@ def period_over_period(totals: DataFrame, key: str = "client_id", date_col: str
     ``totals`` must hold one row per key and date.  Missing periods are not
     filled: with ``frame='rows'`` a frame of h rows may span more than h
     months, with ``frame='calendar'`` a frame covers exactly h calendar months
-    and may hold fewer rows.
+    and may hold fewer rows.  All frames share one partitioning and order, so
+    the plan has a single sort.
     """
-    sums = [F.col(c) for c in totals.columns]
-    for h in horizons:
-        trailing = trailing_sum(value, key, date_col, h, frame).cast(TOTAL_TYPE)
-        previous = previous_sum(value, key, date_col, h, frame).cast(TOTAL_TYPE)
-        sums += [trailing.alias(f"trailing_{h}"), previous.alias(f"previous_{h}")]
+    if frame == "rows":
+        sums = _row_frames(totals, key, date_col, value, horizons)
+    elif frame == "calendar":
+        sums = _calendar_frames(totals, key, date_col, value, horizons)
+    else:
+        raise ValueError(f"frame must be 'rows' or 'calendar', not {frame!r}")
     out = [F.col(c) for c in totals.columns]
     for h in horizons:
         t, p = F.col(f"trailing_{h}"), F.col(f"previous_{h}")
         out += [t, p, growth_flag(t - p).alias(f"flag_{h}")]
-    return totals.select(*sums).select(*out)
+    return sums.select(*out)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,17 @@ MART_NAMES = ["growth_flags", "cohort_transitions", "churn_scores", "churn_flags
 
 
 def build_marts(inputs: Mapping[str, DataFrame], sample_id: int = 1, seg_id: int = 1, model_id: int = 2,
-                margin: Decimal = DEFAULT_MARGIN) -> dict[str, DataFrame]:
-    """The nine marts for one set of run ids, as lazy DataFrames."""
+                margin: Decimal = DEFAULT_MARGIN, timeline: DataFrame | None = None,
+                products: list | None = None) -> dict[str, DataFrame]:
+    """The nine marts for one set of run ids, as lazy DataFrames.
+
+    ``timeline`` may pass an already computed CLV timeline, which three marts
+    share, and ``products`` the snapshot's indicator columns.
+    """
     revenue = inputs["client_revenue"]
-    timeline = marts.clv_timeline(inputs["clv_projection"], inputs["business_segment"], inputs["segmentation"],
-                                  seg_id=seg_id)
+    if timeline is None:
+        timeline = marts.clv_timeline(inputs["clv_projection"], inputs["business_segment"],
+                                      inputs["segmentation"], seg_id=seg_id)
     return {
         "growth_flags": marts.growth_flags(revenue),
         "cohort_transitions": marts.cohort_transitions(inputs["transition_matrix"]),
@@ -30,33 +37,52 @@ def build_marts(inputs: Mapping[str, DataFrame], sample_id: int = 1, seg_id: int
         "clv_timeline": timeline,
         "client_snapshot": marts.client_snapshot(
             inputs["clv_projection"], inputs["business_segment"], inputs["segmentation"],
-            inputs["client_address"], revenue, seg_id=seg_id),
+            inputs["client_address"], revenue, seg_id=seg_id, products=products),
         "cohort_avg_revenue": marts.cohort_avg_revenue(timeline, revenue),
         "cohort_avg_clv": marts.cohort_avg_clv(timeline, revenue),
     }
 
 
+# Independent Spark jobs submitted at once from driver threads; each is small,
+# so running several together keeps the executors busy.
+CONCURRENT_JOBS = 4
+
+
+def _run_all(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def stage(built: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Compute every mart into the shared checkpoint folder before anything is replaced.
 
     A failure while staging leaves every published table as it was; the staged
     copies also cut the lineage, so replacing a table reads finished files.
     """
-    return {name: df.checkpoint(eager=True) for name, df in built.items()}
+    return _run_all({name: (lambda df=df: df.checkpoint(eager=True)) for name, df in built.items()})
 
 
 def publish(staged: Mapping[str, DataFrame], store) -> DataFrame:
     """Replace one table per mart and return the row count read back from each."""
-    for name, df in staged.items():
-        store.replace(name, df)
+    _run_all({name: (lambda name=name, df=df: store.replace(name, df)) for name, df in staged.items()})
     return table_counts(store, list(staged))
 
 
 def publish_marts(spark: SparkSession, inputs: Mapping[str, DataFrame], store, sample_id: int = 1,
                   seg_id: int = 1, model_id: int = 2, margin: Decimal = DEFAULT_MARGIN) -> DataFrame:
-    """Build, stage and publish the nine marts; a rerun replaces the same tables again."""
-    staged = stage(build_marts(inputs, sample_id, seg_id, model_id, margin))
-    return publish(staged, store)
+    """Build, stage and publish the nine marts; a rerun replaces the same tables again.
+
+    The CLV timeline is staged first, because the timeline mart and both cohort
+    averages read it.
+    """
+    timeline = marts.clv_timeline(inputs["clv_projection"], inputs["business_segment"], inputs["segmentation"],
+                                  seg_id=seg_id)
+    shared = _run_all({"timeline": lambda: timeline.checkpoint(eager=True),
+                       "products": lambda: marts.product_columns(inputs["client_revenue"])})
+    built = build_marts(inputs, sample_id, seg_id, model_id, margin, timeline=shared["timeline"],
+                        products=shared["products"])
+    return publish(stage(built), store)
 
 
 def replace_twice_and_read(df: DataFrame, store, name: str) -> DataFrame:

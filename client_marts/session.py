@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 # Settings every session of the library benefits from: adaptive execution
 # re-plans joins from measured sizes, splits skewed partitions and coalesces
-# small ones; UTC keeps load-time arithmetic independent of the machine.
+# small ones; UTC keeps load-time arithmetic independent of the machine; the
+# RocksDB state store keeps streaming aggregation state (which has no lateness
+# cut-off, so it grows with the number of client-months) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -16,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -21,11 +21,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_growth_flags_single_window_no_join(spark, small_dir):
+def test_growth_flags_one_sort_no_join(spark, small_dir):
     df = jobs.growth_flags(spark, small_dir)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Window [") == 1
     assert "Join" not in plan
+    physical = _plan(df)
+    assert physical.count("Sort [") == 1
+    assert physical.count("Exchange hashpartitioning") == 2
 
 
 def test_no_python_evaluation_in_marts(spark, small_dir):

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from client_marts.session import checkpointed
+
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
                    values: dict[str, Column], partitions: int | None = None) -> DataFrame:
@@ -34,7 +36,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
                .withColumn("_part", F.spark_partition_id()))
     # Partition membership must not change between the two uses below, so the
     # ordered rows are written to the shared checkpoint folder once.
-    ordered = ordered.checkpoint(eager=True)
+    ordered = checkpointed(ordered)
 
     sums = [F.sum(f"_v_{k}").alias(f"_s_{k}") for k in values]
     summary = ordered.groupBy("_part", *group_cols).agg(*sums)

@@ -11,6 +11,7 @@ from client_marts.operators.periods import (
 from client_marts.operators.relational import period_totals
 from client_marts.operators.windows import TOTAL_TYPE
 from client_marts.plans.marts import cohort_transitions
+from client_marts.session import checkpointed
 
 PROJECTION_STEPS = 12
 # Repeated squaring of the step matrix: 2**STATIONARY_SQUARINGS steps.
@@ -112,14 +113,14 @@ def cohort_projection(clv: DataFrame, transition_matrix: DataFrame, steps: int =
     start = (at_anchor(actual, last_actual_date(clv)).where(F.col("micro_segment_id").isNotNull())
              .groupBy(F.col("micro_segment_id").alias("cohort"))
              .agg(F.count_distinct("client_id").cast("double").alias("value")))
-    matrix = _pooled_matrix(transition_matrix).where(
-        F.col("cohort_from").isNotNull() & F.col("cohort_to").isNotNull()).checkpoint()
-    cohorts = _cohorts(matrix, start).checkpoint()
-    state = cohorts.join(start, "cohort", "left").select(
-        "cohort", F.coalesce("value", F.lit(0.0)).alias("value")).checkpoint()
+    matrix = checkpointed(_pooled_matrix(transition_matrix).where(
+        F.col("cohort_from").isNotNull() & F.col("cohort_to").isNotNull()))
+    cohorts = checkpointed(_cohorts(matrix, start))
+    state = checkpointed(cohorts.join(start, "cohort", "left").select(
+        "cohort", F.coalesce("value", F.lit(0.0)).alias("value")))
     frames = [state.withColumn("step", F.lit(0))]
     for k in range(1, steps + 1):
-        state = _step(state, matrix, cohorts).checkpoint()
+        state = checkpointed(_step(state, matrix, cohorts))
         frames.append(state.withColumn("step", F.lit(k)))
     out = frames[0]
     for f in frames[1:]:
@@ -144,16 +145,16 @@ def stationary_cohort_mix(transition_matrix: DataFrame, squarings: int = STATION
     """
     pooled = _pooled_matrix(transition_matrix).where(
         F.col("cohort_from").isNotNull() & F.col("cohort_to").isNotNull())
-    cohorts = _cohorts(pooled).checkpoint()
+    cohorts = checkpointed(_cohorts(pooled))
     row_sum = Window.partitionBy("cohort_from")
     q = pooled.select("cohort_from", "cohort_to", (F.col("p") / F.sum("p").over(row_sum)).alias("p"),
                       F.sum("p").over(row_sum).alias("_rs")).where(F.col("_rs") > 0).drop("_rs")
     movers = q.select("cohort_from").distinct()
     stay = (cohorts.join(movers, cohorts.cohort == movers.cohort_from, "left_anti")
             .select(F.col("cohort").alias("cohort_from"), F.col("cohort").alias("cohort_to"), F.lit(1.0).alias("p")))
-    step = q.unionByName(stay).checkpoint()
+    step = checkpointed(q.unionByName(stay))
     for _ in range(squarings):
-        step = _square(step).checkpoint()
+        step = checkpointed(_square(step))
     n = cohorts.select(F.count(F.lit(1))).scalar()
     start = cohorts.select("cohort", (F.lit(1.0) / n).alias("value"))
     final = (start.join(step, start.cohort == step.cohort_from)

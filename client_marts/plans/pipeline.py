@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from client_marts.functions.expressions import DEFAULT_MARGIN
 from client_marts.plans import marts
+from client_marts.session import checkpointed
 from client_marts.sources.sinks import table_counts
 
 MART_NAMES = ["growth_flags", "cohort_transitions", "churn_scores", "churn_flags", "product_revenue",
@@ -60,7 +61,7 @@ def stage(built: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     A failure while staging leaves every published table as it was; the staged
     copies also cut the lineage, so replacing a table reads finished files.
     """
-    return _run_all({name: (lambda df=df: df.checkpoint(eager=True)) for name, df in built.items()})
+    return _run_all({name: (lambda df=df: checkpointed(df)) for name, df in built.items()})
 
 
 def publish(staged: Mapping[str, DataFrame], store) -> DataFrame:
@@ -78,7 +79,7 @@ def publish_marts(spark: SparkSession, inputs: Mapping[str, DataFrame], store, s
     """
     timeline = marts.clv_timeline(inputs["clv_projection"], inputs["business_segment"], inputs["segmentation"],
                                   seg_id=seg_id)
-    shared = _run_all({"timeline": lambda: timeline.checkpoint(eager=True),
+    shared = _run_all({"timeline": lambda: checkpointed(timeline),
                        "products": lambda: marts.product_columns(inputs["client_revenue"])})
     built = build_marts(inputs, sample_id, seg_id, model_id, margin, timeline=shared["timeline"],
                         products=shared["products"])
@@ -87,7 +88,7 @@ def publish_marts(spark: SparkSession, inputs: Mapping[str, DataFrame], store, s
 
 def replace_twice_and_read(df: DataFrame, store, name: str) -> DataFrame:
     """Write ``df`` to table ``name`` twice in replace mode and read the table back."""
-    staged = df.checkpoint(eager=True)
+    staged = checkpointed(df)
     store.replace(name, staged)
     store.replace(name, staged)
     return store.read(name)

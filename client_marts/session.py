@@ -69,3 +69,9 @@ def location_tag(path: str) -> str:
 
     norm = os.path.normpath(path)
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
+
+
+def checkpointed(df, eager: bool = True):
+    """``df.checkpoint()`` into the shared checkpoint folder, making sure one is set."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=eager)

@@ -515,3 +515,16 @@ def clv_projection_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild CLV actuals, cohorts and a six-month forecast from revenue and the transition matrix."""
     rev, clv_rows, matrix = _read(spark, data_dir, "client_revenue", "clv_projection", "transition_matrix")
     return models.clv_projection_model(rev, clv_rows, matrix)
+
+
+def client_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per current client."""
+    scores, business, clv_rows, rev = _read(spark, data_dir, "scores", "business_segment", "clv_projection",
+                                            "client_revenue")
+    return churn.client_360(scores, business, clv_rows, rev)
+
+
+def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-year revenue of current clients with a high churn score, per business segment."""
+    scores, business, rev = _read(spark, data_dir, "scores", "business_segment", "client_revenue")
+    return churn.revenue_at_risk(scores, business, rev)

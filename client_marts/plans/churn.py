@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from client_marts.functions.expressions import exact_mean, safe_ratio
 from client_marts.operators.ordering import positions, running_totals
-from client_marts.operators.periods import at_anchor, score_date
+from client_marts.operators.periods import at_anchor, last_actual_date, score_date, split_observations
+from client_marts.operators.windows import TOTAL_TYPE
 from client_marts.plans.marts import current_client_ids
+from client_marts.plans.revenue import revenue_12m
 
 PSI_BINS = 10
 PSI_FLOOR = 0.0001
@@ -146,3 +148,51 @@ def churn_flags_by_cohort(scores: DataFrame, clv: DataFrame, sample_id: int = 1,
         F.count(F.lit(1)).alias("labelled"), F.sum("flag").cast("long").alias("churned"))
     return out.select("reporting_date", "clv_cohort", "labelled", "churned",
                       safe_ratio("churned", "labelled").alias("churn_rate"))
+
+
+def client_360(scores: DataFrame, business_segment: DataFrame, clv: DataFrame, client_revenue: DataFrame,
+               sample_id: int = 1) -> DataFrame:
+    """One profile row per current client: latest model scores, segments, CLV and last-year revenue.
+
+    Every part is an aggregate per client joined on the client id, so the
+    profile is one shuffle per part and no part holds more than one row per
+    client; the segment list is bounded by the segment catalogue.
+    """
+    anchor = score_date(scores, sample_id)
+    at_date = at_anchor(scores.where(F.col("sample_id") == F.lit(sample_id)), anchor)
+    model_scores = at_date.groupBy("client_id").agg(
+        *[F.max(F.when(F.col("model_id") == m, F.col("score"))).alias(f"score_m{m}") for m in (1, 2, 3)])
+    segs = (segments_at(business_segment).where(F.col("reporting_date") == anchor)
+            .groupBy("client_id").agg(F.array_sort(F.collect_set("business_segment_id")).alias("segments")))
+    actual = split_observations(clv)[0]
+    value = (at_anchor(actual, last_actual_date(clv)).groupBy("client_id")
+             .agg(F.max(F.struct("current_clv", "micro_segment_id")).alias("_v")))
+    revenue = revenue_12m(client_revenue, keep_null=True)
+    out = (current_clients(scores, sample_id).select("client_id")
+           .join(model_scores, "client_id", "left").join(segs, "client_id", "left")
+           .join(value, "client_id", "left").join(revenue, "client_id", "left"))
+    return out.select("client_id", "score_m1", "score_m2", "score_m3",
+                      F.coalesce("segments", F.array().cast("array<int>")).alias("segments"),
+                      F.col("_v.current_clv").alias("clv"), F.col("_v.micro_segment_id").alias("clv_cohort"),
+                      "revenue_12m")
+
+
+def revenue_at_risk(scores: DataFrame, business_segment: DataFrame, client_revenue: DataFrame,
+                    sample_id: int = 1, model_id: int = 2, threshold: float = 0.5) -> DataFrame:
+    """Last-year revenue of current clients, and of those with a high churn score, per segment."""
+    anchor = score_date(scores, sample_id)
+    current = current_client_ids(scores, sample_id)
+    high = (at_anchor(scores.where((F.col("sample_id") == F.lit(sample_id)) & (F.col("model_id") == F.lit(model_id))),
+                      anchor)
+            .groupBy("client_id").agg(F.max((F.col("score") >= F.lit(threshold)).cast("int")).alias("_risk")))
+    segs = segments_at(business_segment).where(F.col("reporting_date") == anchor).drop("reporting_date")
+    revenue = revenue_12m(client_revenue, keep_null=True)
+    rows = (current.join(high, "client_id", "left").join(revenue, "client_id", "left")
+            .join(segs, "client_id", "left")
+            .withColumns({"_risk": F.coalesce("_risk", F.lit(0)) == 1,
+                          "_rev": F.coalesce("revenue_12m", F.lit(0)).cast(TOTAL_TYPE)}))
+    return rows.groupBy("business_segment_id").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.count_if("_risk").alias("at_risk_clients"),
+        F.sum("_rev").cast(TOTAL_TYPE).alias("revenue_12m"),
+        F.coalesce(F.sum(F.when(F.col("_risk"), F.col("_rev"))), F.lit(0)).cast(TOTAL_TYPE).alias("at_risk_revenue"))

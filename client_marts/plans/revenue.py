@@ -278,14 +278,14 @@ def rolling_12m_revenue(client_revenue: DataFrame) -> DataFrame:
                          F.count(F.lit(1)).over(w).cast("int").alias("months_present"))
 
 
-def revenue_12m(client_revenue: DataFrame) -> DataFrame:
+def revenue_12m(client_revenue: DataFrame, keep_null: bool = False) -> DataFrame:
     """Per client, exact revenue over the 12 calendar months ending at ``revenue_date``.
 
-    Clients whose revenue in that range is all null are left out.
+    Clients whose revenue in that range is all null are left out unless ``keep_null``.
     """
     rows = last_months(client_revenue.where(F.col("client_id").isNotNull()), revenue_date(client_revenue), 12)
-    return (rows.groupBy("client_id").agg(F.sum("revenue").cast(TOTAL_TYPE).alias("revenue_12m"))
-            .where(F.col("revenue_12m").isNotNull()))
+    out = rows.groupBy("client_id").agg(F.sum("revenue").cast(TOTAL_TYPE).alias("revenue_12m"))
+    return out if keep_null else out.where(F.col("revenue_12m").isNotNull())
 
 
 def top_clients_revenue(client_revenue: DataFrame, k: int = 100) -> DataFrame:

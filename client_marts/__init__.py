@@ -12,6 +12,7 @@ Layout:
 * ``plans``     - the marts and analyses, DataFrame in and DataFrame out.
 * ``streaming`` - Structured Streaming versions of the revenue aggregates.
 * ``jobs``      - one ``(spark, data_dir)`` function per published query.
+* ``steps``     - the marts' building steps as ``(spark, data_dir)`` jobs.
 """
 
 __version__ = "0.1.0"

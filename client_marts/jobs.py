@@ -1,9 +1,10 @@
 """Runnable jobs: one function per published query, taking ``(spark, data_dir)``.
 
 ``data_dir`` is the folder holding the inputs as ``<table>.parquet``.  Each job
-reads and checks only the inputs it needs and returns a lazy DataFrame; jobs
-that publish tables or keep state write under the session's warehouse or
-shared checkpoint folder.
+reads and checks only the inputs it needs.  The nine mart jobs compute their
+mart completely, replace its table in the mart store under the session's
+warehouse and return the table; analyses return lazy DataFrames; jobs that
+keep state write under the warehouse and the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from client_marts.operators import periods, sketches
 from client_marts.plans import (
     address, churn, clv, incremental, marts, models, pipeline, quality, revenue, segments)
-from client_marts.session import location_tag, shared_dir, warehouse_dir
+from client_marts.session import checkpointed, location_tag, shared_dir, warehouse_dir
 from client_marts.sources.readers import input_sizes, read_input, read_inputs
 from client_marts.sources.sinks import ParquetTableStore
 from client_marts.streaming import revenue_stream
@@ -25,11 +26,24 @@ def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     return [inputs[t] for t in tables]
 
 
+def mart_store(spark: SparkSession, data_dir: str) -> ParquetTableStore:
+    """The table store holding the nine marts built from ``data_dir``."""
+    return ParquetTableStore(spark, warehouse_dir(spark, "client_marts", "marts", location_tag(data_dir)))
+
+
+def _replace_mart(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Compute a mart completely, replace its table with it and return the table."""
+    store = mart_store(spark, data_dir)
+    store.replace(name, checkpointed(df))
+    return store.read(name)
+
+
 # --------------------------------------------------------------------------- marts
 
 def growth_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth flags over 3, 6, 9 and 12 periods for clients with revenue in the latest month."""
-    return marts.growth_flags(read_input(spark, data_dir, "client_revenue"))
+    flags = marts.growth_flags(read_input(spark, data_dir, "client_revenue"))
+    return _replace_mart(spark, data_dir, "growth_flags", flags)
 
 
 def growth_flags_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,29 +53,30 @@ def growth_flags_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean campaign transition probability per cohort pair."""
-    return marts.cohort_transitions(read_input(spark, data_dir, "transition_matrix"))
+    return _replace_mart(spark, data_dir, "cohort_transitions",
+                         marts.cohort_transitions(read_input(spark, data_dir, "transition_matrix")))
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn-score history of current clients, sample 1 and model 2."""
-    return marts.churn_scores(read_input(spark, data_dir, "scores"))
+    return _replace_mart(spark, data_dir, "churn_scores", marts.churn_scores(read_input(spark, data_dir, "scores")))
 
 
 def churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored churn flags for the rows of the churn-score mart."""
-    return marts.churn_flags(read_input(spark, data_dir, "scores"))
+    return _replace_mart(spark, data_dir, "churn_flags", marts.churn_flags(read_input(spark, data_dir, "scores")))
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revenue row with its product and a flat 30 percent profit."""
     rev, products = _read(spark, data_dir, "client_revenue", "product_dict")
-    return marts.product_revenue(rev, products)
+    return _replace_mart(spark, data_dir, "product_revenue", marts.product_revenue(rev, products))
 
 
 def clv_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """CLV timeline with segments of segmentation run 1."""
     clv_rows, business, seg = _read(spark, data_dir, "clv_projection", "business_segment", "segmentation")
-    return marts.clv_timeline(clv_rows, business, seg, seg_id=1)
+    return _replace_mart(spark, data_dir, "clv_timeline", marts.clv_timeline(clv_rows, business, seg, seg_id=1))
 
 
 def clv_timeline_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +95,7 @@ def _snapshot(spark, data_dir, geo="address", collapse=False):
 
 def client_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients at the last actual CLV month with segments, address and product indicators."""
-    return _snapshot(spark, data_dir)
+    return _replace_mart(spark, data_dir, "client_snapshot", _snapshot(spark, data_dir))
 
 
 def client_snapshot_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +112,16 @@ def cohort_avg_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average client-month revenue per CLV cohort over the year to the latest revenue month."""
     rev, clv_rows, business, seg = _read(
         spark, data_dir, "client_revenue", "clv_projection", "business_segment", "segmentation")
-    return marts.cohort_avg_revenue(marts.clv_timeline(clv_rows, business, seg), rev)
+    return _replace_mart(spark, data_dir, "cohort_avg_revenue",
+                         marts.cohort_avg_revenue(marts.clv_timeline(clv_rows, business, seg), rev))
 
 
 def cohort_avg_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average CLV per cohort at the latest revenue month."""
     rev, clv_rows, business, seg = _read(
         spark, data_dir, "client_revenue", "clv_projection", "business_segment", "segmentation")
-    return marts.cohort_avg_clv(marts.clv_timeline(clv_rows, business, seg), rev)
+    return _replace_mart(spark, data_dir, "cohort_avg_clv",
+                         marts.cohort_avg_clv(marts.clv_timeline(clv_rows, business, seg), rev))
 
 
 # --------------------------------------------------------------------------- building blocks
@@ -405,8 +422,7 @@ def read_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly run: build the nine marts, replace their tables, report row counts read back."""
-    target, _ = _job_dirs(spark, "publish_marts", data_dir)
-    return pipeline.publish_marts(spark, read_inputs(spark, data_dir), ParquetTableStore(spark, target))
+    return pipeline.publish_marts(spark, read_inputs(spark, data_dir), mart_store(spark, data_dir))
 
 
 def growth_flags_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

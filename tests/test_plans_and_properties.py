@@ -7,14 +7,11 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from client_marts import jobs
-from client_marts.plans import marts
+from client_marts.plans import marts, pipeline
+from client_marts.sources.readers import read_input, read_inputs
 from tests.helpers import money, month, table
 from tests.oracle import assert_same_rows
 
-MART_JOBS = ["growth_flags", "growth_flags_calendar", "cohort_transitions", "churn_scores", "churn_flags",
-             "product_revenue", "clv_timeline", "client_snapshot", "client_snapshot_collapsed",
-             "cohort_avg_revenue", "cohort_avg_clv"]
 
 
 def _plan(df) -> str:
@@ -22,7 +19,7 @@ def _plan(df) -> str:
 
 
 def test_growth_flags_one_sort_no_join(spark, small_dir):
-    df = jobs.growth_flags(spark, small_dir)
+    df = marts.growth_flags(read_input(spark, small_dir, "client_revenue"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
     physical = _plan(df)
@@ -31,15 +28,17 @@ def test_growth_flags_one_sort_no_join(spark, small_dir):
 
 
 def test_no_python_evaluation_in_marts(spark, small_dir):
-    for name in MART_JOBS:
-        plan = _plan(getattr(jobs, name)(spark, small_dir))
+    built = pipeline.build_marts(read_inputs(spark, small_dir))
+    built["growth_flags_calendar"] = marts.growth_flags(read_input(spark, small_dir, "client_revenue"), frame="calendar")
+    for name, df in built.items():
+        plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
-    scan = _plan(jobs.churn_scores(spark, small_dir))
+    scan = _plan(marts.churn_scores(read_input(spark, small_dir, "scores")))
     assert "EqualTo(sample_id,1)" in scan and "EqualTo(model_id,2)" in scan
-    flags = _plan(jobs.growth_flags(spark, small_dir))
+    flags = _plan(marts.growth_flags(read_input(spark, small_dir, "client_revenue")))
     assert "ReadSchema: struct<client_id:bigint,reporting_date:date,revenue:decimal(18,2)>" in flags or \
         "struct<client_id:bigint,reporting_date:date,revenue:decimal(18,2)>" in flags
 

@@ -81,3 +81,12 @@ def test_register_views(spark, small_dir):
     names = pipeline.register_views(spark, {"rev_view": inputs["client_revenue"]})
     assert names == ["rev_view"]
     assert spark.sql("SELECT COUNT(*) AS n FROM rev_view").first().n == inputs["client_revenue"].count()
+
+
+def test_mart_job_replaces_its_table(spark, small_dir):
+    from client_marts import jobs
+
+    first = jobs.cohort_transitions(spark, small_dir).count()
+    again = jobs.cohort_transitions(spark, small_dir)
+    assert again.count() == first == marts.cohort_transitions(read_input(spark, small_dir, "transition_matrix")).count()
+    assert jobs.mart_store(spark, small_dir).read("cohort_transitions").count() == first

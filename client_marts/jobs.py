@@ -1,9 +1,9 @@
 """Runnable jobs: one function per published query, taking ``(spark, data_dir)``.
 
 ``data_dir`` is the folder holding the inputs as ``<table>.parquet``.  Each job
-reads and checks only the inputs it needs.  The nine mart jobs compute their
-mart completely, replace its table in the mart store under the session's
-warehouse and return the table; analyses return lazy DataFrames; jobs that
+reads and checks only the inputs it needs.  The nine mart jobs replace their
+mart's table in the mart store under the session's warehouse and return the
+table; analyses return lazy DataFrames; jobs that
 keep state write under the warehouse and the shared checkpoint folder.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from client_marts.operators import periods, sketches
 from client_marts.plans import (
     address, churn, clv, incremental, marts, models, pipeline, quality, revenue, segments)
-from client_marts.session import checkpointed, location_tag, shared_dir, warehouse_dir
+from client_marts.session import location_tag, shared_dir, warehouse_dir
 from client_marts.sources.readers import input_sizes, read_input, read_inputs
 from client_marts.sources.sinks import ParquetTableStore
 from client_marts.streaming import revenue_stream
@@ -32,9 +32,13 @@ def mart_store(spark: SparkSession, data_dir: str) -> ParquetTableStore:
 
 
 def _replace_mart(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
-    """Compute a mart completely, replace its table with it and return the table."""
+    """Replace a mart's table with ``df`` (one write) and return the table.
+
+    Staging every mart before any table is replaced is the monthly run's job
+    (``publish_marts``); a single mart is written straight to its table.
+    """
     store = mart_store(spark, data_dir)
-    store.replace(name, checkpointed(df))
+    store.replace(name, df)
     return store.read(name)
 
 

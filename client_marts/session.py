@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -65,8 +66,6 @@ def warehouse_dir(spark: SparkSession, *parts: str) -> str:
 
 def location_tag(path: str) -> str:
     """A short, stable folder name derived from an input location."""
-    import hashlib
-
     norm = os.path.normpath(path)
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
 

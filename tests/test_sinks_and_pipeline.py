@@ -89,3 +89,13 @@ def test_mart_job_replaces_its_table(spark, small_dir):
     again = jobs.cohort_transitions(spark, small_dir)
     assert again.count() == first == marts.cohort_transitions(read_input(spark, small_dir, "transition_matrix")).count()
     assert jobs.mart_store(spark, small_dir).read("cohort_transitions").count() == first
+
+
+def test_publish_all_marts_over_jdbc(spark, small_dir):
+    url = f"jdbc:derby:memory:publish_{uuid.uuid4().hex[:8]};create=true"
+    store = JdbcTableStore(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    inputs = read_inputs(spark, small_dir)
+    counts = {r.mart: r.row_count for r in pipeline.publish_marts(spark, inputs, store).collect()}
+    assert counts == {name: df.count() for name, df in pipeline.build_marts(inputs).items()}
+    again = {r.mart: r.row_count for r in pipeline.publish_marts(spark, inputs, store).collect()}
+    assert again == counts

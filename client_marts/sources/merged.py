@@ -103,3 +103,17 @@ def latest_by_key(keys: Sequence[str], order: Sequence[str], columns: Sequence[s
         best = both.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_best"))
         return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)])
     return combine
+
+
+def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge rule: the batch's rows replace the stored rows of the same key (null keys included).
+
+    The batch must hold at most one row per key, as a streaming aggregation in
+    update mode emits.
+    """
+    def combine(current: DataFrame, rows: DataFrame) -> DataFrame:
+        changed = rows.select(*keys)
+        match = [current[k].eqNullSafe(changed[k]) for k in keys]
+        kept = current.join(changed, on=match, how="left_anti")
+        return kept.unionByName(rows.select(*current.columns))
+    return combine

@@ -4,25 +4,28 @@ The feed is read with the file source (new Parquet files are new rows).  Each
 job keeps a streaming aggregation in Spark's state store, so late rows update
 the totals of old months and no row is dropped for lateness (there is no
 watermark).  Every micro-batch emits only the keys it changed (update mode);
-``foreachBatch`` writes them to ``<target>/updates/epoch=<n>``, overwriting
-that epoch's folder, so a batch replayed after a restart writes the same files
-again.  Progress and state live in the checkpoint folder, so a restarted query
-counts every row exactly once.  The published table is the newest value of
-every key over all epochs.
+``foreachBatch`` merges them into a published table that keeps one row per key
+(``sources.merged.MergedTable``): the batch's rows replace the stored rows of
+the same keys in a new version, and the epoch is recorded in the table's
+ledger, so a batch replayed after a restart is applied once.  The work per
+batch is bounded by the table's size, not by the stream's history.  Progress
+and state live in the checkpoint folder, so a restarted query counts every row
+exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from client_marts.operators.windows import TOTAL_TYPE
 from client_marts.plans import marts
 from client_marts.plans.revenue import is_late
+from client_marts.sources.merged import MergedTable, replace_by_key
 from client_marts.sources.schema import conform, schema_of
 
 TOTALS_KEYS = ["client_id", "reporting_date"]
@@ -51,34 +54,17 @@ def streaming_late_rows(stream: DataFrame, lag_days: int = 45) -> DataFrame:
         F.sum(F.when(late, F.col("revenue"))).cast(TOTAL_TYPE).alias("late_revenue")))
 
 
-def write_epoch(target: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing a micro-batch's changed keys under its epoch."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/updates/epoch={epoch_id}")
-    return write
-
-
-def read_published(spark: SparkSession, target: str, keys: Sequence[str], empty: DataFrame | None = None) -> DataFrame:
-    """The newest value of every key over all written epochs (``empty`` before the first one)."""
-    try:
-        updates = spark.read.parquet(f"{target}/updates")
-    except AnalysisException:
-        if empty is None:
-            raise
-        return empty.limit(0)
-    values = [c for c in updates.columns if c not in keys and c != "epoch"]
-    best = updates.groupBy(*keys).agg(F.max(F.struct("epoch", *values)).alias("_v"))
-    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def published_table(spark: SparkSession, target: str, aggregate: DataFrame, keys: Sequence[str]) -> MergedTable:
+    """The table holding the current value of every key of ``aggregate``."""
+    return MergedTable(spark, target, aggregate.schema, replace_by_key(keys))
 
 
-def start_publishing(aggregate: DataFrame, target: str, checkpoint: str,
+def start_publishing(aggregate: DataFrame, table: MergedTable, checkpoint: str,
                      after_batch: Callable[[DataFrame, int], None] | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Start a query that publishes ``aggregate``'s changed keys after every micro-batch."""
-    write = write_epoch(target)
-
+    """Start a query that merges ``aggregate``'s changed keys into ``table`` after every micro-batch."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write(batch, epoch_id)
+        table.merge(batch.withColumn(table.batch_col, F.lit(f"epoch-{epoch_id:012d}")))
         if after_batch is not None:
             after_batch(batch, epoch_id)
 
@@ -91,19 +77,19 @@ def start_publishing(aggregate: DataFrame, target: str, checkpoint: str,
 def period_totals_stream(spark: SparkSession, directory: str, file_pattern: str, target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the totals stream over every available file and return the published totals."""
-    stream = read_revenue_stream(spark, directory, file_pattern, max_files_per_trigger)
-    query = start_publishing(streaming_period_totals(stream), target, checkpoint)
-    query.awaitTermination()
-    return read_published(spark, target, TOTALS_KEYS, _batch_shape(spark, streaming_period_totals))
+    aggregate = streaming_period_totals(read_revenue_stream(spark, directory, file_pattern, max_files_per_trigger))
+    table = published_table(spark, target, aggregate, TOTALS_KEYS)
+    start_publishing(aggregate, table, checkpoint).awaitTermination()
+    return table.read()
 
 
 def late_rows_stream(spark: SparkSession, directory: str, file_pattern: str, target: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the late-rows monitor over every available file and return the published counts."""
-    stream = read_revenue_stream(spark, directory, file_pattern, max_files_per_trigger)
-    query = start_publishing(streaming_late_rows(stream), target, checkpoint)
-    query.awaitTermination()
-    return read_published(spark, target, ["reporting_date"], _batch_shape(spark, streaming_late_rows))
+    aggregate = streaming_late_rows(read_revenue_stream(spark, directory, file_pattern, max_files_per_trigger))
+    table = published_table(spark, target, aggregate, ["reporting_date"])
+    start_publishing(aggregate, table, checkpoint).awaitTermination()
+    return table.read()
 
 
 def flags_from_totals(totals: DataFrame) -> DataFrame:
@@ -116,27 +102,20 @@ def growth_flags_stream(spark: SparkSession, directory: str, file_pattern: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the growth-flag mart current from the revenue stream.
 
-    The stream maintains client-month totals; after every micro-batch the flag
-    table ``<target>/flags`` is replaced with flags recomputed from the
-    published totals (client-month grain, not raw rows), since a late row can
-    move both old frames and the latest month itself.
+    The stream maintains client-month totals in ``<target>/totals``; after
+    every micro-batch the flag table ``<target>/flags`` is replaced with flags
+    recomputed from those totals (client-month grain, not raw rows), since a
+    late row can move both old frames and the latest month itself.
     """
-    stream = read_revenue_stream(spark, directory, file_pattern, max_files_per_trigger)
-
-    empty_totals = _batch_shape(spark, streaming_period_totals)
+    aggregate = streaming_period_totals(read_revenue_stream(spark, directory, file_pattern, max_files_per_trigger))
+    totals = published_table(spark, f"{target}/totals", aggregate, TOTALS_KEYS)
+    flags_path = f"{target}/flags"
 
     def refresh(_batch: DataFrame, _epoch_id: int) -> None:
-        flags = flags_from_totals(read_published(spark, target, TOTALS_KEYS, empty_totals))
-        flags.write.mode("overwrite").parquet(f"{target}/flags")
+        flags_from_totals(totals.read()).write.mode("overwrite").parquet(flags_path)
 
-    query = start_publishing(streaming_period_totals(stream), target, checkpoint, after_batch=refresh)
-    query.awaitTermination()
+    start_publishing(aggregate, totals, checkpoint, after_batch=refresh).awaitTermination()
     try:
-        return spark.read.parquet(f"{target}/flags")
+        return spark.read.parquet(flags_path)
     except AnalysisException:
-        return flags_from_totals(empty_totals)
-
-
-def _batch_shape(spark: SparkSession, aggregate) -> DataFrame:
-    """An empty DataFrame with the columns ``aggregate`` produces."""
-    return aggregate(spark.createDataFrame([], schema_of("client_revenue")))
+        return flags_from_totals(totals.read())

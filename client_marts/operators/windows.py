@@ -67,14 +67,34 @@ def _row_frames(totals: DataFrame, key: str, date_col: str, value: str, horizons
     return base.select(*cols)
 
 
+def month_prefix_sums(value: str, key: str, date_col: str, offsets) -> dict[int, tuple]:
+    """Per offset k: (sum, non-null count) of ``value`` over the key's months up to month - k.
+
+    Each is an ``UNBOUNDED PRECEDING .. k PRECEDING`` range frame over month
+    numbers, which Spark grows incrementally (no frame is re-added per row).
+    A frame holding no month gives a null sum, returned as 0.
+    """
+    w = Window.partitionBy(key).orderBy(month_number(date_col))
+    v = F.col(value)
+    out = {}
+    for k in sorted(set(offsets)):
+        frame = w.rangeBetween(Window.unboundedPreceding, -k)
+        out[k] = (F.coalesce(F.sum(F.coalesce(v, F.lit(0))).over(frame), F.lit(0)),
+                  F.coalesce(F.count(v).over(frame), F.lit(0)))
+    return out
+
+
 def _calendar_frames(totals: DataFrame, key: str, date_col: str, value: str,
                      horizons: Sequence[int]) -> DataFrame:
-    sums = [F.col(c) for c in totals.columns]
+    """Calendar-month frames as differences of cumulative month sums."""
+    prefix = month_prefix_sums(value, key, date_col, [0, *horizons, *[2 * h for h in horizons]])
+    cols = [F.col(c) for c in totals.columns]
     for h in horizons:
-        trailing = trailing_sum(value, key, date_col, h, "calendar").cast(TOTAL_TYPE)
-        previous = previous_sum(value, key, date_col, h, "calendar").cast(TOTAL_TYPE)
-        sums += [trailing.alias(f"trailing_{h}"), previous.alias(f"previous_{h}")]
-    return totals.select(*sums)
+        (c0, n0), (ch, nh), (c2h, n2h) = prefix[0], prefix[h], prefix[2 * h]
+        trailing = F.when(n0 - nh > 0, c0 - ch)
+        previous = F.when(nh - n2h > 0, ch - c2h)
+        cols += [trailing.cast(TOTAL_TYPE).alias(f"trailing_{h}"), previous.cast(TOTAL_TYPE).alias(f"previous_{h}")]
+    return totals.select(*cols)
 
 
 def period_over_period(totals: DataFrame, key: str = "client_id", date_col: str = "reporting_date",

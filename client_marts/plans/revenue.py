@@ -270,12 +270,21 @@ def yoy_revenue_growth(client_revenue: DataFrame) -> DataFrame:
 
 
 def rolling_12m_revenue(client_revenue: DataFrame) -> DataFrame:
-    """Each client's revenue over the 12 calendar months ending at every month it has a total."""
+    """Each client's revenue over the 12 calendar months ending at every month it has a total.
+
+    The 12-month frame is the difference of two cumulative month frames, so
+    each row costs O(1) however long the client's history is.
+    """
     totals = _client_totals(client_revenue)
-    w = (Window.partitionBy("client_id").orderBy(month_number("reporting_date")).rangeBetween(-11, 0))
-    return totals.select("client_id", "reporting_date",
-                         F.sum("total_revenue").over(w).cast(TOTAL_TYPE).alias("rolling_12m"),
-                         F.count(F.lit(1)).over(w).cast("int").alias("months_present"))
+    w = Window.partitionBy("client_id").orderBy(month_number("reporting_date"))
+    upto = {k: w.rangeBetween(Window.unboundedPreceding, -k) for k in (0, 12)}
+    value = F.coalesce(F.col("total_revenue"), F.lit(0))
+    sums = {k: F.coalesce(F.sum(value).over(f), F.lit(0)) for k, f in upto.items()}
+    filled = {k: F.coalesce(F.count("total_revenue").over(f), F.lit(0)) for k, f in upto.items()}
+    rows = {k: F.coalesce(F.count(F.lit(1)).over(f), F.lit(0)) for k, f in upto.items()}
+    rolling = F.when(filled[0] - filled[12] > 0, sums[0] - sums[12])
+    return totals.select("client_id", "reporting_date", rolling.cast(TOTAL_TYPE).alias("rolling_12m"),
+                         (rows[0] - rows[12]).cast("int").alias("months_present"))
 
 
 def revenue_12m(client_revenue: DataFrame, keep_null: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from client_marts.plans import marts, pipeline
@@ -71,3 +72,23 @@ def test_independent_of_partitioning(spark, hist, parts):
     df = table(spark, "client_revenue", _gap_free_rows(hist))
     base = marts.revenue_period_over_period(df).toPandas()
     assert_same_rows(marts.revenue_period_over_period(df.repartition(parts)), base)
+
+
+def test_mart_invariants(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        inputs = read_inputs(spark, folder)
+        built = pipeline.build_marts(inputs)
+        timeline = built["clv_timeline"]
+        assert timeline.count() == timeline.distinct().count()
+        keys = ["client_id", "reporting_date"]
+        assert built["churn_scores"].select(*keys).exceptAll(built["churn_flags"].select(*keys)).count() == 0
+        assert built["churn_scores"].count() == built["churn_flags"].count()
+        snap = built["client_snapshot"]
+        indicators = [c for c in snap.columns if c.startswith("product_")]
+        total = sum((F.col(c) for c in indicators), F.lit(0))
+        assert snap.where(total > 1).count() == 0
+        collapsed = marts.client_snapshot(inputs["clv_projection"], inputs["business_segment"],
+                                          inputs["segmentation"], inputs["client_address"],
+                                          inputs["client_revenue"], collapse=True)
+        others = [c for c in collapsed.columns if c not in indicators]
+        assert collapsed.count() == collapsed.select(*others).distinct().count()

@@ -43,18 +43,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint location.
 
-    The location comes from ``spark.checkpoint.dir``.  Only when the session
-    names none (a bare local session) is one chosen under the warehouse folder,
-    and the session's checkpoint folder is set to it, so that lineage cuts and
-    streaming progress never land on a machine-local temporary folder.
+    The location is the session's ``spark.checkpoint.dir`` (or the checkpoint
+    folder already set on its SparkContext).  Only when neither exists (a bare
+    local session) is one chosen under the warehouse folder and set on the
+    SparkContext, so lineage cuts and streaming progress never land on a
+    machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_client_marts_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = context.getCheckpointDir()
+    if not root:
+        root = warehouse_dir(spark, "_client_marts_checkpoints")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return "/".join([root.rstrip("/"), *parts]) if parts else root
 
 

@@ -43,7 +43,7 @@ def spark(scratch):
         "local[4]", shuffle_partitions=4,
         extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                "spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()

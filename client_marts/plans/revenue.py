@@ -301,7 +301,8 @@ def top_clients_revenue(client_revenue: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` clients with the most revenue over the last 12 months, ranked.
 
     ``orderBy().limit()`` plans as a per-partition top-k followed by a merge of
-    those small lists, so no task sorts all clients.
+    those small lists, so no task sorts all clients; the rank is then numbered
+    over the ``k`` rows that remain, which is the only data in that window.
     """
     top = revenue_12m(client_revenue).orderBy(F.desc("revenue_12m"), F.asc("client_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("revenue_12m"), F.asc("client_id")))

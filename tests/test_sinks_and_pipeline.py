@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from client_marts import jobs
-from client_marts.plans import marts, pipeline
+from client_marts.plans import marts, pipeline, revenue
 from client_marts.sources.readers import input_sizes, read_input, read_inputs
 from client_marts.sources.schema import InputSchemaError, conform
 from client_marts.sources.sinks import JdbcTableStore, ParquetTableStore, conform_to
@@ -99,3 +99,12 @@ def test_publish_all_marts_over_jdbc(spark, small_dir):
     assert counts == {name: df.count() for name, df in pipeline.build_marts(inputs).items()}
     again = {r.mart: r.row_count for r in pipeline.publish_marts(spark, inputs, store).collect()}
     assert again == counts
+
+
+def test_quarantine_partitions_the_feed(spark, odd_dir):
+    rev = read_input(spark, odd_dir, "client_revenue")
+    clean, quarantined = revenue.revenue_quarantine(rev, read_input(spark, odd_dir, "product_dict"))
+    both = clean.unionByName(quarantined.drop("reason"))
+    assert both.count() == rev.count()
+    assert both.exceptAll(rev).count() == 0 and rev.exceptAll(both).count() == 0
+    assert clean.where("client_id IS NULL OR reporting_date IS NULL OR product_id IS NULL").count() == 0

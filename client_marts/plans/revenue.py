@@ -310,13 +310,17 @@ def top_clients_revenue(client_revenue: DataFrame, k: int = 100) -> DataFrame:
 
 
 def revenue_concentration(client_revenue: DataFrame, fractions=(0.01, 0.1, 0.5)) -> DataFrame:
-    """Share of last-12-month revenue earned by the top 1, 10 and 50 percent of clients."""
+    """Share of last-12-month revenue earned by the top 1, 10 and 50 percent of clients.
+
+    The client count of each fraction is ``ceil(fraction * n)`` in exact decimal
+    arithmetic, so 10 % of 30 clients is 3, never 4 from a floating-point excess.
+    """
     clients = revenue_12m(client_revenue).withColumn("_all", F.lit(1))
     ranked = positions(clients, ["_all"], [F.desc("revenue_12m"), F.asc("client_id")])
     counted = ranked.withColumn("_n", clients.select(F.count(F.lit(1))).scalar())
     sums = counted.agg(
         F.first("_n").alias("n"), F.sum("revenue_12m").alias("total"),
-        *[F.sum(F.when(F.col("position") <= F.ceil(F.lit(f) * F.col("_n")), F.col("revenue_12m")))
+        *[F.sum(F.when(F.col("position") <= F.ceil(F.lit(Decimal(str(f))) * F.col("_n")), F.col("revenue_12m")))
           .alias(f"top_{i}") for i, f in enumerate(fractions)])
     rows = ", ".join(f"CAST({f} AS DOUBLE), CAST(ceil({f} * n) AS BIGINT), top_{i}" for i, f in enumerate(fractions))
     long = sums.selectExpr("total", f"stack({len(fractions)}, {rows}) AS (top_fraction, clients, top_sum)")

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from client_marts.plans import marts
+from client_marts.plans import revenue as revenue_plans
 from tests.helpers import DEC, JAN, NOV, collect_sorted, money, month, revenue_rows, table
 
 
@@ -137,3 +138,14 @@ def test_transitions_and_profit(spark):
     products = table(spark, "product_dict", [(1, "A", None), (1, "a", None)])
     got = collect_sorted(marts.product_revenue(revenue, products), "product", "profit")
     assert got == [(1, None), (6, Decimal("30.000")), (None, Decimal("-3.000"))]
+
+
+def test_revenue_concentration_counts_exactly(spark):
+    # 30 clients with revenue 1..30 in the latest month; a null-revenue client is left out.
+    rows = [(c, c, month(11), 1, money(c), None) for c in range(1, 31)] + [(99, 99, month(11), 1, None, None)]
+    got = {r.top_fraction: (r.clients, r.revenue_share)
+           for r in revenue_plans.revenue_concentration(table(spark, "client_revenue", rows)).collect()}
+    total = sum(range(1, 31))
+    assert got[0.01] == (1, pytest.approx(30 / total))
+    assert got[0.1] == (3, pytest.approx((30 + 29 + 28) / total))
+    assert got[0.5] == (15, pytest.approx(sum(range(16, 31)) / total))

@@ -21,17 +21,23 @@ from client_marts.llm.tables import held_out, read_table
 #: Labelled rows that are learned from, about, and terms that the machine keeps of them.
 TRAINING_ROWS, TERMS = 12_000, 512
 BUCKETS, FACTORS, STEPS, RATE, PENALTY = 1 << 20, 8, 250, 0.05, 2e-4
-#: A term in fewer of the labelled texts tells nothing.
-LEAST_TEXTS = 8
+#: Letters of a word's beginnings that are terms of their own.
+STEMS = (4, 5)
+#: A term in fewer of the labelled texts, or with fewer standard errors from chance, tells nothing.
+LEAST_TEXTS, LEAST_ERRORS = 5, 5
 THRESHOLD = 0.3
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def term_buckets(text: str | None) -> np.ndarray:
-    """Distinct buckets of the lower-cased words of a whole text."""
-    words = set(_WORD.findall(text.lower())) if text else ()
-    codes = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words), np.int64, len(words))
+    """Distinct buckets of the lower-cased words of a whole text and of their beginnings.
+
+    A beginning stands for all forms of a word, also those that no labelled text has.
+    """
+    words = set(_WORD.findall(text.lower())) if text else set()
+    terms = words.union(*({word[:n] + "*" for word in words if len(word) > n} for n in STEMS))
+    codes = np.fromiter((zlib.crc32(t.encode("utf-8", "surrogatepass")) for t in terms), np.int64, len(terms))
     return np.unique(codes % BUCKETS)
 
 
@@ -54,14 +60,15 @@ class FactorizationMachine:
 
 
 def _telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The buckets whose presence deviates most from independence of the label (chi-squared)."""
+    """The buckets whose presence deviates most from independence of the label, in standard errors."""
     all_terms = np.concatenate(texts)
     seen = np.bincount(all_terms, minlength=BUCKETS).astype(float)
     marked = np.bincount(all_terms, np.repeat(toxic, [len(t) for t in texts]), minlength=BUCKETS)
     share = toxic.mean()
-    strength = np.where(seen >= LEAST_TEXTS, (marked - seen * share) ** 2 / np.maximum(seen, 1), 0)
-    best = np.argsort(-strength, kind="stable")[:TERMS]
-    return best[strength[best] > 0]
+    errors = np.abs(marked - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
+    errors[seen < LEAST_TEXTS] = 0
+    best = np.argsort(-errors, kind="stable")[:TERMS]
+    return best[errors[best] > LEAST_ERRORS]
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray) -> FactorizationMachine:

@@ -19,6 +19,8 @@ UNWANTED = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam")
 #: URLs that the trees are learned from, about.
 TRAINING_ROWS = 20_000
 TREES, DEPTH = 12, 4
+#: Sampled URLs in a leaf at least, so that single unwanted hosts without a listed word aren't learned as wanted.
+LEAF_ROWS = 10
 FEATURES = ("length", "host_length", "depth", "labels", "digit_ratio", "hyphens", "entropy", "parameters",
             "suffix_length", "suffix_share")
 
@@ -80,7 +82,7 @@ def judged(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, rows:
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     full = lambda df: vector.transform(df.join(F.broadcast(shares), "suffix", "left").fillna(0.5, ["suffix_share"]))
     if 0 < blocked < total:
-        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(full(sample).select("features", "label"))
+        model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, minInstancesPerNode=LEAF_ROWS, seed=7).fit(full(sample).select("features", "label"))
         scored = model.transform(full(listed)).withColumn("chance", vector_to_array("probability")[1])
     else:
         scored = listed.withColumn("chance", F.lit(1.0 if blocked else 0.0))

@@ -49,7 +49,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of whose words a twentieth or more is shared with benchmark items."""
     bad = decontamination.contaminated_texts(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(bad, F.xxhash64("text") == F.col("text_key"), "left_anti")
+    return docs.join(bad, F.xxhash64(docs["text"]) == bad["text_key"], "left_anti")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 A string of ``LENGTH`` bytes starts at every position.  Neighbouring ones mostly have the same place of
 the least fingerprint among the shorter strings inside them; such a run of string starts is the unit
 that is exchanged, about one for a hundred bytes.  Equal strings have equal fingerprints, so only runs whose
-fingerprint also occurs elsewhere matter: if the whole run recurs, all its strings do, and if not, its
-strings are compared one by one.  No step gathers the places of a common string.
+fingerprint also occurs elsewhere matter: if the whole run recurs, all its strings do, and if not, it is
+refined into shorter runs and at last into single strings.  No step gathers the places of a common one.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from client_marts.session import checkpointed
 LENGTH, GRAM = 400, 192
 #: Positions that are hashed at once, and the low bits of a fingerprint that hold its place among them.
 BLOCK, PLACE = 1 << 17, np.uint64((1 << 19) - 1)
+#: String starts in a part of a run, by step of refinement.
+WIDTHS = (16, 1)
 #: Rows that are handed back at once.
 ROWS = 512
 
@@ -58,10 +60,10 @@ def _least(values: np.ndarray, count: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def _blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Bytes to hash together, with the text and the offset of every string start in them.
+def _blocks(texts: list[bytes]) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+    """Parts (text, offset, bytes) to hash together.
 
-    Short texts share a block; long ones are cut with an overlap, so each start is in one block.
+    Short texts share a block; long ones are cut with an overlap, so each string start is in one part.
     """
     parts, size = [], 0
     for number, text in enumerate(texts):
@@ -70,90 +72,123 @@ def _blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
             parts.append((number, offset, part))
             size += len(part)
             if size >= BLOCK:
-                yield _together(parts)
+                yield parts
                 parts, size = [], 0
     if parts:
-        yield _together(parts)
-
-
-def _together(parts: list[tuple[int, int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = [len(part) for *_, part in parts]
-    text = np.repeat([number for number, *_ in parts], lengths)
-    offset = np.concatenate([np.arange(start, start + len(part)) for _, start, part in parts])
-    inside = np.concatenate([np.arange(n) <= n - LENGTH for n in lengths])
-    return np.concatenate([part for *_, part in parts]), np.where(inside, text, -1), offset
+        yield parts
 
 
 def _runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-    """(text, start, n, gram, run) of every run: n string starts, their fingerprint, the run's hash."""
-    for codes, text, offset in _blocks(texts):
+    """(text, start, n, lead, gram, run) of every run.
+
+    It has n string starts; their fingerprint lies lead bytes after the first; run hashes what they cover.
+    """
+    for parts in _blocks(texts):
+        number, offset, codes = zip(*parts)
+        size = np.array([len(c) for c in codes])
+        begin = np.cumsum(size) - size
+        end = begin + size - LENGTH + 1  # no string starts here or after it in its part
         known: dict[int, np.ndarray] = {}
-        grams = _hashes(codes, GRAM, known)
-        marked = grams & ~PLACE | np.arange(len(grams), dtype=np.uint64)
+        grams = _hashes(np.concatenate(codes), GRAM, known)
+        marked = grams & ~PLACE
+        marked |= np.arange(len(grams), dtype=np.uint64)
         place = (_least(marked, LENGTH - GRAM + 1) & PLACE).astype(np.int64)
-        half = _joined(known[128][:-128], known[128][128:])
-        text = text[: len(place)]
-        new = np.ones(len(place), bool)
-        new[1:] = (place[1:] != place[:-1]) | (text[1:] != text[:-1])
+        new = np.empty(len(place), bool)
+        np.not_equal(place[1:], place[:-1], out=new[1:])
+        new[begin] = True
+        new[end[:-1]] = True
         first = np.flatnonzero(new)
         n = np.diff(np.append(first, len(place)))
-        real = text[first] >= 0
-        first, n = first[real], n[real]
+        part = np.searchsorted(begin, first, "right") - 1
+        real = first < end[part]
+        first, n, part = first[real], n[real], part[real]
+        quarter = known[128]
+        half = lambda at: _joined(quarter[at], quarter[at + 128])
         last, rest = first + n - 1, LENGTH - 256
-        run = _joined(_joined(half[first], half[first + rest]), _joined(half[last], half[last + rest]))
-        yield text[first], offset[first], n, grams[place[first]].astype(np.int64), run.astype(np.int64)
+        run = _joined(_joined(half(first), half(first + rest)), _joined(half(last), half(last + rest)))
+        yield (np.array(number)[part], np.array(offset)[part] + first - begin[part], n, place[first] - first,
+               grams[place[first]].astype(np.int64), run.astype(np.int64))
 
 
 def string_runs(texts: DataFrame) -> DataFrame:
-    """(text_key, start, n, gram, run) of all runs of ``texts`` (text_key, content)."""
+    """(text_key, start, n, lead, gram, run) of all runs of ``texts`` (text_key, content)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
             for text, *columns in _runs([value.as_py() for value in batch.column("content")]):
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (keys[text], *columns)],
-                                                 ["text_key", "start", "n", "gram", "run"])
+                                                 names)
+
+    names = ["text_key", "start", "n", "lead", "gram", "run"]
+    return texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
-    return texts.mapInArrow(run, "text_key long, start long, n long, gram long, run long")
 
+def _parts(content: np.ndarray, run: dict[str, int], width: int) -> tuple[np.ndarray, ...]:
+    """(start, n, lead, key, whole) of the parts of a run with up to ``width`` string starts each.
 
-def single_strings(texts: DataFrame) -> DataFrame:
-    """(text_key, start, string) of every string in the runs (start, n) listed in ``texts``.runs."""
+    Parts are laid out from the run's fingerprint, so equal strings are in equal places of their parts.
+    ``key`` hashes the bytes that all strings of a part share, ``whole`` those that it covers.
+    """
+    start, n, lead = run["start"], run["n"], run["lead"]
+    before = lead - np.arange(n)
+    layer = before // width
+    first = np.flatnonzero(np.append(True, layer[1:] != layer[:-1]))
+    count = np.diff(np.append(first, n))
+    known: dict[int, np.ndarray] = {}
+    strings = _hashes(content[start : start + n + LENGTH - 1], LENGTH, known)
+    if width == 1:
+        return start + first, count, before[first], strings, strings
+    shared = _hashes(content[start : start + n + LENGTH - 1], LENGTH - width + 1, known)
+    key = shared[lead - layer[first] * width]
+    return start + first, count, before[first], key, _joined(strings[first], strings[first + count - 1])
+
+
+def refined(texts: DataFrame, width: int) -> DataFrame:
+    """The runs in ``texts``._runs cut into parts of ``width`` string starts, as rows like those of runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, content, runs in zip(*(batch.column(c) for c in ("text_key", "content", "runs"))):
-                content = np.frombuffer(content.as_py(), np.uint8)
-                for some in runs.as_py():
-                    start, n = some["start"], some["n"]
-                    found = _hashes(content[start : start + n + LENGTH - 1], LENGTH, {})
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(n, key.as_py())), pa.array(np.arange(start, start + n)),
-                         pa.array(found.astype(np.int64))], ["text_key", "start", "string"])
+            for key, text, runs in zip(*(batch.column(c) for c in ("_key", "text", "_runs"))):
+                content = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
+                columns = [np.concatenate(c).astype(np.int64) for c in zip(*(_parts(content, r, width) for r in runs.as_py()))]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), key.as_py())), *map(pa.array, columns)], names)
 
-    return texts.select("text_key", "content", "runs").mapInArrow(run, "text_key long, start long, string long")
+    names = ["text_key", "start", "n", "lead", "gram", "run"]
+    return texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(text_key, spans) of the texts of ``texts`` (text_key, content) that hold repeated strings.
+def _resolved(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of ``runs``, those that recur as a whole; and those to refine, one place for each kind.
+
+    A fingerprint with one kind of run is settled, and so is one whose kinds all recur.
+    """
+    kinds = runs.groupBy("gram", "run").agg(F.count("*").alias("times"), F.min(F.struct("text_key", "start", "n", "lead")).alias("at"))
+    open_grams = (kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("times").alias("least"))
+                  .where("kinds > 1 and least = 1").select("gram"))
+    whole = runs.join(kinds.where("times > 1").select("gram", "run"), ["gram", "run"], "left_semi")
+    return whole.select("text_key", "start", "n"), kinds.join(open_grams, "gram", "left_semi").select("at.*")
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(text_key, spans) of the texts of ``docs`` (doc_id, text, _key) that hold repeated strings.
 
     ``spans`` are (start, end) byte ranges, which may overlap.  A text that occurs twice is repeated as
     a whole; equal texts have equal spans and therefore one row.
     """
-    runs = string_runs(texts)
+    long = docs.where(F.octet_length("text") >= LENGTH)
+    runs = string_runs(long.select(F.col("_key").alias("text_key"), F.col("text").cast("binary").alias("content")))
     common = runs.groupBy("gram").agg(F.count("*").alias("places")).where("places > 1").select("gram")
-    runs = checkpointed(runs.join(common, "gram", "left_semi"))
-    kinds = runs.groupBy("gram", "run").agg(F.count("*").alias("times"), F.min(F.struct("text_key", "start", "n")).alias("at"))
-    shared = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
-    whole = runs.join(kinds.where("times > 1").select("gram", "run"), ["gram", "run"], "left_semi")
-    partly = kinds.join(shared, "gram", "left_semi").select("at.*")
-    listed = partly.groupBy("text_key").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    # Equal texts give the same places again, so a string recurs if its places differ.
-    strings = checkpointed(single_strings(texts.join(listed, "text_key")).distinct())
-    again = strings.groupBy("string").agg(F.count("*").alias("times")).where("times > 1")
-    single = strings.join(again, "string", "left_semi").select("text_key", "start", F.lit(1).cast("long").alias("n"))
-    return (whole.select("text_key", "start", "n").unionByName(single)
-            .select("text_key", F.struct("start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end")).alias("span"))
+    whole, partly = _resolved(checkpointed(runs.join(common, "gram", "left_semi")))
+    one_copy = long.groupBy("_key").agg(F.min("doc_id").alias("_one"))
+    for width in WIDTHS:
+        listed = (partly.groupBy(F.col("text_key").alias("_key"))
+                  .agg(F.collect_list(F.struct("start", "n", "lead")).alias("_runs")).join(one_copy, "_key"))
+        # All columns stay, so that this exchange of the texts also serves the caller's join.
+        parts = refined(docs.join(listed, "_key").where(F.col("doc_id").eqNullSafe(F.col("_one"))), width)
+        again, partly = _resolved(parts)
+        whole = whole.unionByName(again)
+    return (whole.select("text_key", F.struct("start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end")).alias("span"))
             .groupBy("text_key").agg(F.collect_set("span").alias("spans")))
 
 
@@ -176,11 +211,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     counts as empty.  Columns of these names are replaced; all others are passed on.
     """
     own = ["n_bytes", "n_removed", "n_spans", "kept"]
-    rows = docs.drop(*own, "_key", "_spans")
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select(F.xxhash64("text").alias("text_key"), content.alias("content")).where(F.octet_length("content") >= LENGTH)
-    spans = repeated_spans(texts).select(F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
-    joined = rows.withColumn("_key", F.xxhash64("text")).join(spans, "_key", "left").drop("_key")
+    rows = docs.drop(*own, "_key", "_spans", "_runs", "_one")
+    keyed = rows.withColumn("_key", F.xxhash64("text"))
+    spans = repeated_spans(keyed).select(F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
+    joined = keyed.join(spans, "_key", "left").drop("_key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

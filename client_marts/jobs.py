@@ -9,14 +9,18 @@ keep state write under the warehouse and the shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from client_marts.functions.expressions import DEFAULT_MARGIN
 from client_marts.operators import periods, sketches
 from client_marts.plans import (
     address, churn, clv, incremental, marts, models, pipeline, quality, revenue, segments)
 from client_marts.session import location_tag, shared_dir, warehouse_dir
-from client_marts.sources.readers import input_sizes, read_input, read_inputs
+from client_marts.sources.readers import input_location, input_sizes, is_folder, read_input, read_inputs
 from client_marts.sources.sinks import ParquetTableStore
 from client_marts.streaming import revenue_stream
 
@@ -367,7 +371,7 @@ def client_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows delivered more than once in each input."""
-    return quality.input_duplicate_report(read_inputs(spark, data_dir))
+    return quality.input_duplicate_report(read_inputs(spark, data_dir, keep_extra=True))
 
 
 def clv_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,9 +428,15 @@ def read_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_sizes(read_inputs(spark, data_dir))
 
 
-def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly run: build the nine marts, replace their tables, report row counts read back."""
-    return pipeline.publish_marts(spark, read_inputs(spark, data_dir), mart_store(spark, data_dir))
+def publish_marts(spark: SparkSession, data_dir: str, locations: Mapping[str, str] | None = None,
+                  sample_id: int = 1, seg_id: int = 1, model_id: int = 2, margin: Decimal = DEFAULT_MARGIN) -> DataFrame:
+    """The monthly run: build the nine marts, replace their tables, report row counts read back.
+
+    ``locations`` names inputs stored elsewhere than in ``data_dir``; the ids choose the data sample,
+    the clustering run and the churn model.
+    """
+    return pipeline.publish_marts(spark, read_inputs(spark, data_dir, locations=locations), mart_store(spark, data_dir),
+                                  sample_id=sample_id, seg_id=seg_id, model_id=model_id, margin=margin)
 
 
 def growth_flags_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,7 +481,7 @@ def revenue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every daily load of the revenue feed not yet applied into the stored totals."""
+    """Merge the daily loads of the revenue feed into the stored totals."""
     target, _ = _job_dirs(spark, "period_totals_upsert", data_dir)
     table = incremental.totals_table(spark, target)
     incremental.merge_revenue_loads(table, read_input(spark, data_dir, "client_revenue"))
@@ -479,7 +489,7 @@ def period_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every monthly score load not yet applied into the current-score table."""
+    """Merge the monthly score loads into the current-score table."""
     target, _ = _job_dirs(spark, "latest_score_upsert", data_dir)
     table = incremental.scores_table(spark, target)
     incremental.merge_score_loads(table, read_input(spark, data_dir, "scores"))
@@ -494,22 +504,28 @@ def client_address_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*address.ADDRESS_COLUMNS)
 
 
+def _feed_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folder and the file name pattern of the revenue feed, stored as one file or as a folder."""
+    location = input_location(data_dir, "client_revenue")
+    return (location, "*") if is_folder(spark, location) else tuple(location.rsplit("/", 1))
+
+
 def period_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client-month totals kept current by a stream over the revenue feed."""
     target, checkpoint = _job_dirs(spark, "period_totals_stream", data_dir)
-    return revenue_stream.period_totals_stream(spark, data_dir, "client_revenue.parquet", target, checkpoint)
+    return revenue_stream.period_totals_stream(spark, *_feed_files(spark, data_dir), target, checkpoint)
 
 
 def growth_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth flags kept current by a stream over the revenue feed."""
     target, checkpoint = _job_dirs(spark, "growth_flags_stream", data_dir)
-    return revenue_stream.growth_flags_stream(spark, data_dir, "client_revenue.parquet", target, checkpoint)
+    return revenue_stream.growth_flags_stream(spark, *_feed_files(spark, data_dir), target, checkpoint)
 
 
 def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-row counts per reporting month kept current by a stream over the revenue feed."""
     target, checkpoint = _job_dirs(spark, "late_rows_stream", data_dir)
-    return revenue_stream.late_rows_stream(spark, data_dir, "client_revenue.parquet", target, checkpoint)
+    return revenue_stream.late_rows_stream(spark, *_feed_files(spark, data_dir), target, checkpoint)
 
 
 # --------------------------------------------------------------------------- models

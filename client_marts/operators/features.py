@@ -8,22 +8,14 @@ from pyspark.sql import DataFrame
 
 from client_marts.functions.expressions import indicator
 
-# The snapshot gets one column per product; more than this many distinct
-# values would be a data error, not a product catalogue.
-MAX_CATEGORIES = 1000
 
-
-def category_values(df: DataFrame, col: str, limit: int = MAX_CATEGORIES) -> list:
+def category_values(df: DataFrame, col: str) -> list:
     """The sorted distinct values of ``col`` (null last), fetched to the driver.
 
-    The result decides output columns, so it must be known while the plan is
-    built.  The fetch is bounded: the distinct values are computed on the
-    executors and at most ``limit + 1`` of them reach the driver; more than
-    ``limit`` raises instead of growing the schema.
+    Each value becomes an output column, so all of them must be known while the plan is built; the
+    driver holds one value per column and nothing else.
     """
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"column {col!r} has more than {limit} distinct values")
+    rows = df.select(col).distinct().collect()
     return sorted((r[0] for r in rows), key=lambda v: (v is None, v if v is not None else 0))
 
 

@@ -1,4 +1,4 @@
-"""Joins, aggregates and small-table handling."""
+"""Joins and aggregates."""
 
 from __future__ import annotations
 
@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from client_marts.functions.expressions import exact_mean
 from client_marts.operators.windows import TOTAL_TYPE
 
-# Dimension tables with at most this many rows are broadcast to every task;
-# larger ones take a shuffle join, so the broadcast never grows with the data.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def enrich(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
     """Attach ``right``'s columns to ``left`` by an equi-join (left outer by default).
@@ -25,16 +21,6 @@ def enrich(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str
     return left.join(right, on=on, how=how)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The check counts the rows (one small job over a dimension table).  Above
-    ``max_rows`` the frame is returned unmarked and joins shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def period_totals(client_revenue: DataFrame, keys: Sequence[str] = ("client_id", "reporting_date"),
                   value: str = "revenue", alias: str = "total_revenue") -> DataFrame:
     """Exact sum of ``value`` per key; null values skipped, all-null groups null.
@@ -57,18 +43,13 @@ def collapse_max(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(key).agg(*[F.max(c).alias(c) for c in cols])
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical rows reduced to one; rows differing in any column are all kept."""
-    return df.dropDuplicates()
-
-
 def expand_counts(df: DataFrame, count_col: str, chunk: int = 65_536,
                   spread: int | None = None) -> DataFrame:
     """Repeat each row ``count_col`` times (a null or zero count keeps it once).
 
-    Large counts are first cut into chunks of at most ``chunk`` copies, and the
-    chunk rows are spread over partitions before they are expanded, so a key
-    with a huge count is generated by many tasks instead of one.
+    Counts above ``chunk`` are cut into chunks that are spread over partitions
+    before they are expanded, so a key with a huge count is generated by many
+    tasks instead of one.  All other rows are expanded where they are.
     """
     n = F.greatest(F.coalesce(F.col(count_col), F.lit(1)), F.lit(1)).cast("long")
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk)).cast("long"))
@@ -76,7 +57,9 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 65_536,
               .withColumn("_chunk", F.explode(chunks))
               .withColumn("_size", F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk)))
     keys = [F.col("_chunk"), *[F.col(c) for c in df.columns]]
-    pieces = pieces.repartition(spread, *keys) if spread else pieces.repartition(*keys)
+    large = pieces.where(F.col("_n") > chunk)
+    large = large.repartition(spread, *keys) if spread else large.repartition(*keys)
+    pieces = pieces.where(F.col("_n") <= chunk).unionByName(large)
     out = pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
     return out.drop("_n", "_chunk", "_size", "_copy")
 

@@ -27,20 +27,6 @@ def _spec(key: str, date_col: str, frame: str):
     raise ValueError(f"frame must be 'rows' or 'calendar', not {frame!r}")
 
 
-def trailing_sum(value: str, key: str, date_col: str, h: int, frame: str = "rows") -> Column:
-    """Sum of the current and ``h - 1`` preceding periods (rows or calendar months)."""
-    w = _spec(key, date_col, frame)
-    w = w.rowsBetween(1 - h, 0) if frame == "rows" else w.rangeBetween(1 - h, 0)
-    return F.sum(value).over(w)
-
-
-def previous_sum(value: str, key: str, date_col: str, h: int, frame: str = "rows") -> Column:
-    """Sum of the ``h`` periods before the trailing ones; null if none or all null."""
-    w = _spec(key, date_col, frame)
-    w = w.rowsBetween(1 - 2 * h, -h) if frame == "rows" else w.rangeBetween(1 - 2 * h, -h)
-    return F.sum(value).over(w)
-
-
 def _row_frames(totals: DataFrame, key: str, date_col: str, value: str, horizons: Sequence[int]) -> DataFrame:
     """Row-frame sums from running totals: each frame is a difference of two prefix sums.
 

@@ -25,11 +25,6 @@ def client_address_latest(client_address: DataFrame) -> DataFrame:
     return best.select("client_id", "best.state_id", "best.zip_id", "best.address_line", "best.updated_at")
 
 
-def merge_address_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """The current-address table after applying a batch of address rows."""
-    return client_address_latest(current.select(*ADDRESS_COLUMNS).unionByName(changes.select(*ADDRESS_COLUMNS)))
-
-
 def client_address_history(client_address: DataFrame) -> DataFrame:
     """Address validity intervals per client: one row per distinct update time."""
     per_time = client_address.groupBy("client_id", "updated_at").agg(

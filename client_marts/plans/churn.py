@@ -134,8 +134,10 @@ def score_model_correlation(scores: DataFrame) -> DataFrame:
         F.max(F.when(F.col("model_id") == 2, F.col("score"))).alias("s2"))
         .where(F.col("s1").isNotNull() & F.col("s2").isNotNull()))
     out = paired.groupBy("sample_id", "reporting_date").agg(
-        F.count(F.lit(1)).alias("clients"), F.corr("s1", "s2").alias("r"))
-    r = F.when((F.col("clients") >= 2) & ~F.isnan("r"), F.col("r"))
+        F.count(F.lit(1)).alias("clients"), F.covar_pop("s1", "s2").alias("both"),
+        (F.stddev_pop("s1") * F.stddev_pop("s2")).alias("spread"),
+        ((F.min("s1") < F.max("s1")) & (F.min("s2") < F.max("s2"))).alias("varies"))
+    r = F.when(F.col("varies"), F.try_divide("both", "spread"))
     return out.select("sample_id", "reporting_date", "clients", r.alias("correlation"))
 
 

@@ -10,10 +10,11 @@ from client_marts.functions.expressions import utc_day
 from client_marts.operators.relational import period_totals
 from client_marts.operators.windows import TOTAL_TYPE
 from client_marts.plans.address import ADDRESS_COLUMNS
-from client_marts.sources.merged import MergedTable, latest_by_key, sum_by_key
+from client_marts.sources.merged import MergedTable, latest_by_key, replace_groups
 from client_marts.sources.schema import schema_of
 
 TOTALS_SCHEMA = T.StructType([
+    T.StructField("load_day", T.StringType()),
     T.StructField("client_id", T.LongType()),
     T.StructField("reporting_date", T.DateType()),
     T.StructField("total_revenue", TOTAL_TYPE),
@@ -21,25 +22,24 @@ TOTALS_SCHEMA = T.StructType([
 SCORE_COLUMNS = ["client_id", "sample_id", "model_id", "reporting_date", "score", "flag"]
 
 
-def load_day_batches(client_revenue: DataFrame) -> DataFrame:
-    """Revenue rows tagged with their load batch: the UTC calendar day of ``loaded_at``."""
-    return client_revenue.withColumn("batch_id", F.date_format(utc_day("loaded_at"), "yyyy-MM-dd"))
+def with_load_day(client_revenue: DataFrame) -> DataFrame:
+    """Revenue rows with the UTC calendar day of ``loaded_at``, which names their delivery."""
+    return client_revenue.withColumn("load_day", F.date_format(utc_day("loaded_at"), "yyyy-MM-dd"))
 
 
 def totals_table(spark: SparkSession, root: str) -> MergedTable:
-    """The stored client-month totals, merged by adding sums per key."""
-    return MergedTable(spark, root, TOTALS_SCHEMA, sum_by_key(["client_id", "reporting_date"], "total_revenue"))
+    """Client-month totals, stored as partial sums by load day."""
+    return MergedTable(spark, root, TOTALS_SCHEMA, replace_groups("load_day"),
+                       present=lambda stored: period_totals(stored, value="total_revenue"))
 
 
-def merge_revenue_loads(table: MergedTable, client_revenue: DataFrame) -> list[str]:
-    """Merge every not-yet-applied daily load of ``client_revenue`` into the totals table.
+def merge_revenue_loads(table: MergedTable, client_revenue: DataFrame) -> int:
+    """Merge the load days in ``client_revenue`` into the totals table.
 
-    Each batch is first summed per key, so the merge moves one row per key and
-    batch rather than every revenue row.
+    The feed holds all rows loaded so far on each of its days, so a day's sums
+    replace those from an earlier run, and a day seen half is completed later.
     """
-    batches = load_day_batches(client_revenue)
-    sums = period_totals(batches, keys=("batch_id", "client_id", "reporting_date"))
-    return table.merge(sums)
+    return table.merge(period_totals(with_load_day(client_revenue), keys=("load_day", "client_id", "reporting_date")))
 
 
 def scores_table(spark: SparkSession, root: str) -> MergedTable:
@@ -49,11 +49,9 @@ def scores_table(spark: SparkSession, root: str) -> MergedTable:
                        latest_by_key(["client_id", "sample_id", "model_id"], ["reporting_date"], SCORE_COLUMNS))
 
 
-def merge_score_loads(table: MergedTable, scores: DataFrame) -> list[str]:
-    """Merge monthly score loads (one batch per reporting month) into the current-score table."""
-    batches = scores.select(*SCORE_COLUMNS).withColumn(
-        "batch_id", F.date_format("reporting_date", "yyyy-MM-dd"))
-    return table.merge(batches)
+def merge_score_loads(table: MergedTable, scores: DataFrame) -> int:
+    """Merge score rows of any months, samples and models into the current-score table."""
+    return table.merge(scores.select(*SCORE_COLUMNS))
 
 
 def address_table(spark: SparkSession, root: str) -> MergedTable:
@@ -63,8 +61,6 @@ def address_table(spark: SparkSession, root: str) -> MergedTable:
                                      ADDRESS_COLUMNS))
 
 
-def merge_address_loads(table: MergedTable, client_address: DataFrame) -> list[str]:
-    """Merge address rows, batched by the UTC day of ``updated_at``, into the current-address table."""
-    batches = client_address.select(*ADDRESS_COLUMNS).withColumn(
-        "batch_id", F.date_format(utc_day("updated_at"), "yyyy-MM-dd"))
-    return table.merge(batches)
+def merge_address_loads(table: MergedTable, client_address: DataFrame) -> int:
+    """Merge address rows of any days into the current-address table."""
+    return table.merge(client_address.select(*ADDRESS_COLUMNS))

@@ -62,7 +62,7 @@ def growth_flags(client_revenue: DataFrame, horizons: Sequence[int] = DEFAULT_HO
         # Calendar frames reach back at most 2 * h - 1 months from the anchor,
         # so older months cannot change any flag and are pruned before the sort.
         reach = 2 * max(horizons) - 1
-        rows = rows.where(month_number("reporting_date") >= month_number(anchor) - reach)
+        rows = rows.where(F.col("reporting_date") >= F.add_months(F.trunc(anchor, "month"), -reach))
     totals = client_period_totals(rows)
     flags = period_over_period(totals, horizons=horizons, frame=frame)
     return at_anchor(flags, anchor).select(

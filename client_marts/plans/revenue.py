@@ -12,7 +12,7 @@ from client_marts.functions.expressions import (
     DEFAULT_MARGIN, month_number, month_start, profit, safe_ratio, utc_micros, utc_midnight_micros)
 from client_marts.operators.ordering import positions
 from client_marts.operators.periods import at_anchor, last_months, revenue_date
-from client_marts.operators.relational import broadcast_if_small, period_totals
+from client_marts.operators.relational import period_totals
 from client_marts.operators.windows import TOTAL_TYPE
 from client_marts.plans import marts
 
@@ -21,12 +21,6 @@ DEFAULT_CUTOFF = dt.datetime(2024, 7, 15, tzinfo=dt.timezone.utc)
 DEFAULT_LAG_DAYS = 45
 
 
-def _micros(ts: dt.datetime) -> int:
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return int(round(ts.timestamp() * 1_000_000))
-
-
 # --------------------------------------------------------------------------- products
 
 def distinct_products(client_revenue: DataFrame) -> DataFrame:
@@ -35,16 +29,16 @@ def distinct_products(client_revenue: DataFrame) -> DataFrame:
 
 
 def product_names(product_dict: DataFrame) -> DataFrame:
-    """One name per product id: trimmed, non-null, smallest in binary order."""
-    return (product_dict.select("product_id", F.trim("product_name").alias("product_name"))
+    """One name per product id: without white space at its ends, non-null, smallest in binary order."""
+    name = F.regexp_replace("product_name", r"(?U)^\s+|\s+$", "")
+    return (product_dict.select("product_id", name.alias("product_name"))
             .where(F.col("product_name").isNotNull())
             .groupBy("product_id").agg(F.min("product_name").alias("product_name")))
 
 
 def revenue_with_product_name(client_revenue: DataFrame, product_dict: DataFrame) -> DataFrame:
     """Each revenue row with its product's reduced name; row count unchanged."""
-    names = broadcast_if_small(product_names(product_dict))
-    return (client_revenue.join(names, "product_id", "left")
+    return (client_revenue.join(product_names(product_dict), "product_id", "left")
             .select("client_id", "account_id", "reporting_date", "product_id", "revenue", "product_name"))
 
 
@@ -125,7 +119,8 @@ def late_revenue_rows(client_revenue: DataFrame, lag_days: int = DEFAULT_LAG_DAY
 
 def loaded_by(client_revenue: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Rows loaded at or before ``cutoff`` (UTC when naive)."""
-    return client_revenue.where(utc_micros("loaded_at") <= F.lit(_micros(cutoff)))
+    cutoff = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=dt.timezone.utc)
+    return client_revenue.where(F.col("loaded_at") <= F.lit(cutoff))
 
 
 def revenue_as_of(client_revenue: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -144,7 +139,7 @@ QUALITY_CHECKS = ["null_client_id", "null_reporting_date", "not_month_start", "n
 
 def _known_products(product_dict: DataFrame) -> DataFrame:
     ids = product_dict.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    return broadcast_if_small(ids.withColumn("_known", F.lit(True)))
+    return ids.withColumn("_known", F.lit(True))
 
 
 def revenue_quality_report(client_revenue: DataFrame, product_dict: DataFrame) -> DataFrame:
@@ -212,8 +207,8 @@ def _client_months(client_revenue: DataFrame) -> DataFrame:
 
 
 def _month_calendar(client_revenue: DataFrame) -> DataFrame:
-    """One row per calendar month from the earliest to the latest reporting date."""
-    bounds = client_revenue.where(F.col("reporting_date").isNotNull()).agg(
+    """One row per calendar month from the first to the last in which a client has revenue rows."""
+    bounds = _active_rows(client_revenue).agg(
         month_start(F.min("reporting_date")).alias("lo"), month_start(F.max("reporting_date")).alias("hi"))
     months = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("reporting_date"))
     return months.withColumn("m", month_number("reporting_date"))
@@ -240,7 +235,7 @@ def retention_cohorts(client_revenue: DataFrame) -> DataFrame:
     activity = cm.join(first, "client_id").select("cohort_m", (F.col("m") - F.col("cohort_m")).alias("k"))
     retained = activity.groupBy("cohort_m", "k").agg(F.count(F.lit(1)).alias("retained"))
     sizes = first.groupBy("cohort_m").agg(F.count(F.lit(1)).alias("cohort_size"))
-    last_m = client_revenue.select(F.max(month_number("reporting_date"))).scalar()
+    last_m = _active_rows(client_revenue).select(F.max(month_number("reporting_date"))).scalar()
     grid = sizes.select("cohort_m", "cohort_size",
                         F.explode(F.sequence(F.lit(0), last_m - F.col("cohort_m"))).alias("k"))
     out = grid.join(retained, ["cohort_m", "k"], "left")
@@ -259,9 +254,11 @@ def _client_totals(client_revenue: DataFrame) -> DataFrame:
 def yoy_revenue_growth(client_revenue: DataFrame) -> DataFrame:
     """Each client-month total against the client's total 12 calendar months earlier."""
     totals = _client_totals(client_revenue)
-    prior = totals.select("client_id", F.add_months("reporting_date", 12).alias("reporting_date"),
+    prior = totals.select("client_id", F.col("reporting_date").alias("prior_date"),
                           F.col("total_revenue").alias("prior_year_revenue"))
-    out = totals.join(prior, ["client_id", "reporting_date"], "left")
+    # Counting back from the later date, as 28 and 29 February have the same date a year after.
+    out = (totals.withColumn("prior_date", F.add_months("reporting_date", -12))
+           .join(prior, ["client_id", "prior_date"], "left"))
     growth = F.when(F.col("prior_year_revenue") != 0,
                     (F.col("total_revenue") - F.col("prior_year_revenue")).cast("double")
                     / F.abs(F.col("prior_year_revenue")).cast("double"))
@@ -319,7 +316,7 @@ def revenue_concentration(client_revenue: DataFrame, fractions=(0.01, 0.1, 0.5))
     ranked = positions(clients, ["_all"], [F.desc("revenue_12m"), F.asc("client_id")])
     counted = ranked.withColumn("_n", clients.select(F.count(F.lit(1))).scalar())
     sums = counted.agg(
-        F.first("_n").alias("n"), F.sum("revenue_12m").alias("total"),
+        F.coalesce(F.first("_n"), F.lit(0)).alias("n"), F.sum("revenue_12m").alias("total"),
         *[F.sum(F.when(F.col("position") <= F.ceil(F.lit(Decimal(str(f))) * F.col("_n")), F.col("revenue_12m")))
           .alias(f"top_{i}") for i, f in enumerate(fractions)])
     rows = ", ".join(f"CAST({f} AS DOUBLE), CAST(ceil({f} * n) AS BIGINT), top_{i}" for i, f in enumerate(fractions))

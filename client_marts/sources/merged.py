@@ -1,92 +1,81 @@
-"""Tables kept current by merging batches, with a ledger of applied batches.
+"""Tables kept current by merging rows into a new version.
 
 Each merge writes a complete new version of the table next to the old one and
-then records the batches it applied, with the version number, in an
-append-only ledger.  Readers use the newest version named in the ledger, so:
+then adds its number to a list of finished versions.  Readers use the newest
+version on the list, so a run stopped before that leaves the old version
+current, and the rerun overwrites the half-written one.
 
-* a batch already in the ledger is skipped, and re-applying it changes nothing;
-* a run stopped before the ledger write leaves the old version current, and the
-  rerun overwrites the half-written version and applies the same batches;
-* any number of batches can be merged in one Spark job.
+No rows are skipped because something like them was merged before: every merge
+rule gives the same table when rows are applied again, so repeating a delivery
+is harmless and a late part of it is never lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 class MergedTable:
-    """A versioned table under ``root`` built by ``combine(current, batch_rows)``."""
+    """A versioned table under ``root`` built by ``combine(stored, new_rows)``.
+
+    ``present`` turns the stored rows into those that readers see.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 combine: Callable[[DataFrame, DataFrame], DataFrame], batch_col: str = "batch_id"):
+                 combine: Callable[[DataFrame, DataFrame], DataFrame],
+                 present: Callable[[DataFrame], DataFrame] = lambda stored: stored):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.combine = combine
-        self.batch_col = batch_col
+        self.present = present
 
     @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
+    def versions_path(self) -> str:
+        return f"{self.root}/versions"
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/version={version:08d}"
 
-    def ledger(self) -> DataFrame:
-        """Applied batches with the version that first included them."""
-        empty = self.spark.createDataFrame([], "batch_id string, version int")
-        try:
-            return self.spark.read.parquet(self.ledger_path)
-        except Exception:
-            return empty
-
     def current_version(self) -> int:
-        row = self.ledger().agg(F.max("version")).first()
-        return int(row[0]) if row and row[0] is not None else 0
-
-    def read(self) -> DataFrame:
+        """The newest finished version; 0 before the first merge."""
+        try:
+            versions = self.spark.read.schema("version int").parquet(self.versions_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0
+        return versions.agg(F.max("version")).first()[0] or 0
+
+    def stored(self) -> DataFrame:
         version = self.current_version()
         if version == 0:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.version_path(version))
 
-    def pending(self, rows: DataFrame) -> DataFrame:
-        """Rows of ``rows`` whose batch is not yet in the ledger."""
-        applied = self.ledger().select(F.col("batch_id").alias(self.batch_col))
-        keyed = rows.withColumn(self.batch_col, F.coalesce(F.col(self.batch_col).cast("string"), F.lit("none")))
-        return keyed.join(applied, self.batch_col, "left_anti")
-
-    def merge(self, rows: DataFrame) -> list[str]:
-        """Apply every batch of ``rows`` not applied before; returns the batch ids applied.
-
-        The list of new batch ids is the only value fetched to the driver; it
-        holds one entry per load batch (a day), not per row.
-        """
-        new_rows = self.pending(rows)
-        batches = [r[0] for r in new_rows.select(self.batch_col).distinct().collect()]
-        if not batches:
-            return []
-        version = self.current_version()
-        merged = self.combine(self.read(), new_rows.drop(self.batch_col))
-        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(version + 1))
-        entries = self.spark.createDataFrame([(b, version + 1) for b in batches], "batch_id string, version int")
-        entries.coalesce(1).write.mode("append").parquet(self.ledger_path)
-        return batches
+    def read(self) -> DataFrame:
+        return self.present(self.stored())
 
+    def merge(self, rows: DataFrame) -> int:
+        """Merge ``rows`` and return the number of the new version."""
+        version = self.current_version() + 1
+        merged = self.combine(self.stored(), rows)
+        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(version))
+        self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").parquet(self.versions_path)
+        return version
 
-def sum_by_key(keys: Sequence[str], value: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: add the batch's sums to existing keys and insert new keys.
 
-    A null value is skipped, so a key stays null only while all its values are.
-    """
+def replace_groups(group: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge rule: the new rows replace all stored rows of the groups they belong to (null is a group)."""
     def combine(current: DataFrame, rows: DataFrame) -> DataFrame:
-        both = current.select(*keys, value).unionByName(rows.select(*keys, value))
-        return both.groupBy(*keys).agg(F.sum(value).cast(current.schema[value].dataType).alias(value))
+        changed = rows.select(F.col(group).alias("_changed")).distinct()
+        kept = current.join(changed, F.col(group).eqNullSafe(F.col("_changed")), "left_anti")
+        return kept.unionByName(rows.select(*current.columns))
     return combine
 
 

@@ -18,16 +18,22 @@ def input_location(data_dir: str, table: str, locations: Mapping[str, str] | Non
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str,
-               locations: Mapping[str, str] | None = None) -> DataFrame:
+               locations: Mapping[str, str] | None = None, keep_extra: bool = False) -> DataFrame:
     """Read one input table as Parquet and conform it to its declared schema."""
     df = spark.read.parquet(input_location(data_dir, table, locations))
-    return conform(df, table)
+    return conform(df, table, keep_extra)
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a table is stored as a folder of part files, on any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
 
 
 def read_inputs(spark: SparkSession, data_dir: str, tables: Iterable[str] = INPUT_TABLES,
-                locations: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+                locations: Mapping[str, str] | None = None, keep_extra: bool = False) -> dict[str, DataFrame]:
     """Read and check several inputs; every schema is checked before any job runs."""
-    return {t: read_input(spark, data_dir, t, locations) for t in tables}
+    return {t: read_input(spark, data_dir, t, locations, keep_extra) for t in tables}
 
 
 def input_sizes(inputs: Mapping[str, DataFrame]) -> DataFrame:

@@ -100,7 +100,7 @@ def _castable(source: T.DataType, target: T.DataType) -> bool:
     if isinstance(target, (T.IntegerType, T.LongType)):
         return isinstance(source, numeric) or isinstance(source, T.DecimalType) and source.scale == 0
     if isinstance(target, T.DecimalType):
-        return isinstance(source, (*numeric, T.DecimalType))
+        return isinstance(source, numeric) or isinstance(source, T.DecimalType) and source.scale <= target.scale
     if isinstance(target, T.DoubleType):
         return isinstance(source, (*numeric, T.DecimalType, T.FloatType, T.DoubleType))
     if isinstance(target, T.DateType):

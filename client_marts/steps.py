@@ -15,6 +15,7 @@ from client_marts.operators import periods
 from client_marts.operators.features import category_values
 from client_marts.operators.relational import (
     active_history, carry_forward, enrich, expand_counts, mean_by, select_run)
+from client_marts.plans import marts
 from client_marts.sources.readers import read_input
 
 KEY = ["client_id", "reporting_date"]
@@ -109,3 +110,28 @@ def one_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     values = category_values(revenue, "product_id")
     return revenue.select(*KEY, "product_id", *[indicator("product_id", v).alias(
         f"product_{'null' if v is None else v}") for v in values])
+
+
+def join_horizon_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four growth horizons of each current client side by side."""
+    return marts.growth_flags(read_input(spark, data_dir, "client_revenue"))
+
+
+def agg_pair_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean transition probability per pair of cohorts over all campaigns."""
+    return marts.cohort_transitions(read_input(spark, data_dir, "transition_matrix"))
+
+
+def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score rows of current clients under the names that the mart gives them."""
+    return marts.churn_scores(read_input(spark, data_dir, "scores"))
+
+
+def scalar_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each revenue row with its exact profit."""
+    return marts.product_revenue(*(read_input(spark, data_dir, t) for t in ("client_revenue", "product_dict")))
+
+
+def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both halves of the CLV timeline in one table without repeated rows."""
+    return marts.clv_timeline(*(read_input(spark, data_dir, t) for t in ("clv_projection", "business_segment", "segmentation")))

@@ -6,8 +6,8 @@ the totals of old months and no row is dropped for lateness (there is no
 watermark).  Every micro-batch emits only the keys it changed (update mode);
 ``foreachBatch`` merges them into a published table that keeps one row per key
 (``sources.merged.MergedTable``): the batch's rows replace the stored rows of
-the same keys in a new version, and the epoch is recorded in the table's
-ledger, so a batch replayed after a restart is applied once.  The work per
+the same keys in a new version.  A batch replayed after a restart gives the
+same table, and so does a run with new progress over an old table.  The work per
 batch is bounded by the table's size, not by the stream's history.  Progress
 and state live in the checkpoint folder, so a restarted query counts every row
 exactly once.
@@ -64,7 +64,7 @@ def start_publishing(aggregate: DataFrame, table: MergedTable, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Start a query that merges ``aggregate``'s changed keys into ``table`` after every micro-batch."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(batch.withColumn(table.batch_col, F.lit(f"epoch-{epoch_id:012d}")))
+        table.merge(batch)
         if after_batch is not None:
             after_batch(batch, epoch_id)
 

@@ -18,32 +18,32 @@ def feed(spark, odd_dir):
 
 
 def _day_groups(feed, parts: int, seed: int):
-    days = sorted(r[0] for r in incremental.load_day_batches(feed).select("batch_id").distinct().collect())
+    days = sorted(r[0] for r in incremental.with_load_day(feed).select("load_day").distinct().collect())
     random.Random(seed).shuffle(days)
     return [days[i::parts] for i in range(parts)]
 
 
 def test_totals_merge_in_any_order_with_repeats(spark, feed, scratch):
     table = incremental.totals_table(spark, tempfile.mkdtemp(dir=scratch))
-    tagged = incremental.load_day_batches(feed)
+    tagged = incremental.with_load_day(feed)
     groups = _day_groups(feed, 4, seed=3)
     for group in [groups[2], groups[0], groups[2], groups[3], groups[1], groups[0]]:
-        rows = tagged.where(F.col("batch_id").isin(group)).drop("batch_id")
+        rows = tagged.where(F.col("load_day").isin(group)).drop("load_day")
         incremental.merge_revenue_loads(table, rows)
     assert_same_rows(table.read(), marts.client_period_totals(feed).toPandas())
-    assert incremental.merge_revenue_loads(table, feed) == []
+    incremental.merge_revenue_loads(table, feed)
+    assert_same_rows(table.read(), marts.client_period_totals(feed).toPandas())
 
 
-def test_resume_after_stop_before_ledger(spark, feed, scratch):
+def test_resume_after_stop_before_the_version_is_listed(spark, feed, scratch):
     root = tempfile.mkdtemp(dir=scratch)
     table = incremental.totals_table(spark, root)
-    tagged = incremental.load_day_batches(feed)
+    tagged = incremental.with_load_day(feed)
     first, rest = _day_groups(feed, 2, seed=5)
-    incremental.merge_revenue_loads(table, tagged.where(F.col("batch_id").isin(first)).drop("batch_id"))
-    # Simulate a stop after the new version was written but before the ledger
-    # recorded it: the half-written version is not current and is overwritten.
-    partial = table.combine(table.read(), marts.client_period_totals(feed))
-    partial.write.mode("overwrite").parquet(table.version_path(table.current_version() + 1))
+    incremental.merge_revenue_loads(table, tagged.where(F.col("load_day").isin(first)).drop("load_day"))
+    # A stop after the new version was written but before it was listed: the
+    # version is not current and is overwritten.
+    table.stored().limit(3).write.mode("overwrite").parquet(table.version_path(table.current_version() + 1))
     incremental.merge_revenue_loads(table, feed)
     assert_same_rows(table.read(), marts.client_period_totals(feed).toPandas())
 
@@ -69,3 +69,33 @@ def test_address_merge_matches_latest(spark, odd_dir, scratch):
     incremental.merge_address_loads(table, rows)
     got = table.read().select(*address.ADDRESS_COLUMNS)
     assert_same_rows(got, address.client_address_latest(rows).toPandas())
+
+
+def test_rows_that_arrive_later_on_a_seen_day_are_merged(spark, scratch):
+    schema = "client_id long, reporting_date date, revenue decimal(18,2), loaded_at timestamp"
+    rows = [(1, "2024-01-01", "10.00", "2024-02-01 08:00:00"), (1, "2024-01-01", "7.00", "2024-02-01 17:00:00")]
+    day = spark.createDataFrame(rows, "a long, b string, c string, d string").selectExpr(
+        "a client_id", "date(b) reporting_date", "cast(c as decimal(18,2)) revenue", "timestamp(d) loaded_at").to(
+        spark.createDataFrame([], schema).schema)
+    table = incremental.totals_table(spark, tempfile.mkdtemp(dir=scratch))
+    for part in (day.where("hour(loaded_at) < 12"), day, day):
+        incremental.merge_revenue_loads(table, part)
+    assert [str(r.total_revenue) for r in table.read().collect()] == ["17.00"]
+
+
+def test_scores_of_another_model_for_a_seen_month_are_merged(spark, scratch):
+    scores = spark.sql("select 5L client_id, date'2024-01-01' reporting_date, 1 sample_id, m model_id, 0.5D score, 0 flag "
+                       "from values (1), (2) t(m)")
+    table = incremental.scores_table(spark, tempfile.mkdtemp(dir=scratch))
+    for model in (1, 2):
+        incremental.merge_score_loads(table, scores.where(F.col("model_id") == model))
+    assert {r.model_id for r in table.read().collect()} == {1, 2}
+
+
+def test_another_client_updated_on_a_seen_day_is_merged(spark, scratch):
+    rows = spark.sql("select c client_id, 1 state_id, 2 zip_id, 'x' address_line, timestamp'2024-01-01 10:00:00' updated_at "
+                     "from values (1L), (2L) t(c)")
+    table = incremental.address_table(spark, tempfile.mkdtemp(dir=scratch))
+    for client in (1, 2):
+        incremental.merge_address_loads(table, rows.where(F.col("client_id") == client))
+    assert {r.client_id for r in table.read().collect()} == {1, 2}

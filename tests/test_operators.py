@@ -6,7 +6,7 @@ from collections import Counter
 
 from client_marts.functions.expressions import growth_flag, indicator, synthetic_id
 from client_marts.operators.features import category_values, one_hot
-from client_marts.operators.relational import broadcast_if_small, expand_counts
+from client_marts.operators.relational import expand_counts
 
 
 def test_expand_counts_spreads_chunks_and_keeps_counts(spark):
@@ -16,24 +16,14 @@ def test_expand_counts_spreads_chunks_and_keeps_counts(spark):
     assert dict((r.k, r["count"]) for r in out) == {"hot": 10, "one": 1, "zero": 1, "none": 1, "mid": 7}
 
 
-def test_broadcast_if_small_checks_size(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    plan_small = spark.range(100).join(broadcast_if_small(small, max_rows=10), "id")._jdf.queryExecution()
-    plan_big = spark.range(100).join(broadcast_if_small(big, max_rows=10), "id")._jdf.queryExecution()
-    assert "broadcast" in plan_small.analyzed().toString().lower()
-    assert "broadcast" not in plan_big.analyzed().toString().lower()
-
-
-def test_category_values_sorted_with_null_last_and_capped(spark):
+def test_category_values_are_sorted_with_null_last(spark):
     df = spark.createDataFrame([(3,), (1,), (None,), (2,), (1,)], "v int")
     assert category_values(df, "v") == [1, 2, 3, None]
-    try:
-        category_values(df, "v", limit=2)
-    except ValueError as err:
-        assert "more than 2" in str(err)
-    else:
-        raise AssertionError("expected a ValueError")
+
+
+def test_a_catalogue_of_thousands_gets_a_column_each(spark):
+    df = spark.range(1500).selectExpr("cast(id as int) product_id")
+    assert len(one_hot(df, "product_id", category_values(df, "product_id")).columns) == 1500
 
 
 def test_one_hot_and_indicator_null_matching(spark):

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from client_marts import jobs
 from client_marts.plans import marts, revenue
 from client_marts.streaming import revenue_stream
 from tests.oracle import assert_same_rows
@@ -76,3 +77,17 @@ def test_late_rows_stream_equals_batch(spark, feed, scratch):
     got = revenue_stream.late_rows_stream(spark, folder, "*.parquet", f"{work}/out", f"{work}/ckpt",
                                           max_files_per_trigger=1)
     assert_same_rows(got, revenue.late_revenue_rows(batch).toPandas())
+
+
+def test_feed_stored_as_a_folder_and_new_progress_over_an_old_table(spark, odd_dir, scratch):
+    source = os.path.join(odd_dir, "client_revenue.parquet")
+    data_dir, work = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    os.mkdir(f"{data_dir}/client_revenue.parquet")
+    paths = _write_chunks(source, f"{data_dir}/client_revenue.parquet", 3)
+    expected = marts.client_period_totals(spark.read.parquet(source)).toPandas()
+    assert_same_rows(jobs.period_totals_stream(spark, data_dir), expected)
+    part = tempfile.mkdtemp(dir=scratch)
+    os.link(paths[0], f"{part}/a.parquet")
+    revenue_stream.period_totals_stream(spark, part, "*", f"{work}/out", f"{work}/first")
+    got = revenue_stream.period_totals_stream(spark, f"{data_dir}/client_revenue.parquet", "*", f"{work}/out", f"{work}/second")
+    assert_same_rows(got, expected)

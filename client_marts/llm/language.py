@@ -115,7 +115,9 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel | Non
     sample = chosen.mapInArrow(run, "lang string, features binary").toArrow()
     if not len(sample):
         return None
-    features = np.stack([np.frombuffer(x.as_py(), np.float16) for x in sample["features"]]).astype(np.float32)
+    features = np.empty((len(sample), BUCKETS), np.float32)
+    for row, packed in zip(features, sample["features"]):
+        row[:] = np.frombuffer(packed.as_py(), np.float16)
     return fit(features, sample["lang"].to_pylist())
 
 

@@ -7,6 +7,7 @@ relatives by what tells exactly those two apart.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -112,13 +113,16 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel | Non
             packed = [trigrams(text.as_py()).astype(np.float16).tobytes() for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(packed, pa.binary())], ["lang", "features"])
 
-    sample = chosen.mapInArrow(run, "lang string, features binary").toArrow()
-    if not len(sample):
-        return None
-    features = np.empty((len(sample), BUCKETS), np.float32)
-    for row, packed in zip(features, sample["features"]):
-        row[:] = np.frombuffer(packed.as_py(), np.float16)
-    return fit(features, sample["lang"].to_pylist())
+    def learn(sample: pa.Table) -> pa.Table:
+        features = np.empty((len(sample), BUCKETS), np.float32)
+        for row, packed in zip(features, sample["features"]):
+            row[:] = np.frombuffer(packed.as_py(), np.float16)
+        return pa.table({"model": [pickle.dumps(fit(features, sample["lang"].to_pylist()))]})
+
+    # One task learns from the bounded sample, so only the weights reach the driver.
+    models = (chosen.mapInArrow(run, "lang string, features binary")
+              .groupBy().applyInArrow(learn, "model binary").collect())
+    return pickle.loads(models[0].model) if models else None
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

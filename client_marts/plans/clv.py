@@ -11,7 +11,6 @@ from client_marts.operators.periods import (
 from client_marts.operators.relational import period_totals
 from client_marts.operators.windows import TOTAL_TYPE
 from client_marts.plans.marts import cohort_transitions
-from client_marts.session import checkpointed
 
 PROJECTION_STEPS = 12
 # Repeated squaring of the step matrix: 2**STATIONARY_SQUARINGS steps.
@@ -88,52 +87,45 @@ def _pooled_matrix(transition_matrix: DataFrame) -> DataFrame:
     return pooled.select("cohort_from", "cohort_to", F.coalesce("probability", F.lit(0.0)).alias("p"))
 
 
-def _cohorts(matrix: DataFrame, extra: DataFrame | None = None) -> DataFrame:
-    parts = matrix.select(F.col("cohort_from").alias("cohort")).unionByName(
-        matrix.select(F.col("cohort_to").alias("cohort")))
-    if extra is not None:
-        parts = parts.unionByName(extra.select("cohort"))
-    return parts.where(F.col("cohort").isNotNull()).distinct()
+def _sum(values) -> F.Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _step(state: DataFrame, matrix: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """One application of the transition matrix to a (cohort, value) vector."""
-    moved = (state.join(matrix, state.cohort == matrix.cohort_from)
-             .groupBy(F.col("cohort_to").alias("cohort")).agg(F.sum(F.col("value") * F.col("p")).alias("value")))
-    return cohorts.join(moved, "cohort", "left").select("cohort", F.coalesce("value", F.lit(0.0)).alias("value"))
+def _dense(matrix: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """One row: the sorted ``cohorts``, the ``matrix`` as rows of doubles, and the ``start`` vector.
 
+    Cohorts are a small fixed catalogue, so the matrix fits one row; absent entries are 0.
+    """
+    cells = matrix.where(F.col("cohort_from").isNotNull() & F.col("cohort_to").isNotNull())
+    if start is not None:
+        cells = cells.unionByName(start.select(F.col("cohort").alias("cohort_from"), F.lit(None).cast("int").alias("cohort_to"),
+                                               F.col("value").alias("p")))
+    cells = cells.agg(F.collect_list(F.struct("cohort_from", "cohort_to", "p")).alias("cells"))
+    entry = lambda origin, target: _sum(F.transform(F.filter("cells", lambda c: (c.cohort_from == origin)
+                                                             & c.cohort_to.eqNullSafe(target)), lambda c: c.p))
+    found = F.flatten(F.transform("cells", lambda c: F.array(c.cohort_from, c.cohort_to)))
+    return (cells.withColumn("cohorts", F.array_sort(F.array_distinct(F.array_compact(found))))
+            .select("cohorts", F.transform("cohorts", lambda a: F.transform("cohorts", lambda b: entry(a, b))).alias("matrix"),
+                    F.transform("cohorts", lambda a: entry(a, F.lit(None).cast("int"))).alias("start")))
 
-def cohort_projection(clv: DataFrame, transition_matrix: DataFrame, steps: int = PROJECTION_STEPS) -> DataFrame:
-    """Expected clients per cohort after 0..``steps`` applications of the pooled matrix.
 
-    The vector and matrix hold one row per cohort (pair), so every step is a
-    tiny join; each step is checkpointed so the plan does not grow with steps.
-    """
+def _moved(vector, matrix) -> F.Column:
+    """A row vector times a square matrix."""
+    return F.transform(vector, lambda _, to: _sum(F.zip_with(vector, matrix, lambda value, row: value * F.get(row, to))))
+
+
+def cohort_projection(clv: DataFrame, transition_matrix: DataFrame, steps: int = PROJECTION_STEPS) -> DataFrame:
+    """Expected clients per cohort after 0..``steps`` applications of the pooled matrix."""
     actual = split_observations(clv)[0]
     start = (at_anchor(actual, last_actual_date(clv)).where(F.col("micro_segment_id").isNotNull())
              .groupBy(F.col("micro_segment_id").alias("cohort"))
              .agg(F.count_distinct("client_id").cast("double").alias("value")))
-    matrix = checkpointed(_pooled_matrix(transition_matrix).where(
-        F.col("cohort_from").isNotNull() & F.col("cohort_to").isNotNull()))
-    cohorts = checkpointed(_cohorts(matrix, start))
-    state = checkpointed(cohorts.join(start, "cohort", "left").select(
-        "cohort", F.coalesce("value", F.lit(0.0)).alias("value")))
-    frames = [state.withColumn("step", F.lit(0))]
-    for k in range(1, steps + 1):
-        state = checkpointed(_step(state, matrix, cohorts))
-        frames.append(state.withColumn("step", F.lit(k)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(F.col("step").cast("int").alias("step"), F.col("cohort").cast("int").alias("cohort"),
-                      F.col("value").alias("expected_clients"))
-
-
-def _square(matrix: DataFrame) -> DataFrame:
-    a, b = matrix.alias("a"), matrix.alias("b")
-    return (a.join(b, F.col("a.cohort_to") == F.col("b.cohort_from"))
-            .groupBy(F.col("a.cohort_from").alias("cohort_from"), F.col("b.cohort_to").alias("cohort_to"))
-            .agg(F.sum(F.col("a.p") * F.col("b.p")).alias("p")))
+    states = F.aggregate(F.array_repeat(F.lit(0), steps), F.array("start"),
+                         lambda done, _: F.concat(done, F.array(_moved(F.element_at(done, -1), F.col("matrix")))))
+    return (_dense(_pooled_matrix(transition_matrix), start)
+            .select("cohorts", F.posexplode(states).alias("step", "state"))
+            .select("step", F.explode(F.arrays_zip("cohorts", "state")).alias("of"))
+            .select("step", F.col("of.cohorts").cast("int").alias("cohort"), F.col("of.state").alias("expected_clients")))
 
 
 def stationary_cohort_mix(transition_matrix: DataFrame, squarings: int = STATIONARY_SQUARINGS) -> DataFrame:
@@ -143,23 +135,12 @@ def stationary_cohort_mix(transition_matrix: DataFrame, squarings: int = STATION
     mass.  The shares are the limit of repeated steps from equal shares,
     reached by squaring the step matrix ``squarings`` times.
     """
-    pooled = _pooled_matrix(transition_matrix).where(
-        F.col("cohort_from").isNotNull() & F.col("cohort_to").isNotNull())
-    cohorts = checkpointed(_cohorts(pooled))
-    row_sum = Window.partitionBy("cohort_from")
-    q = pooled.select("cohort_from", "cohort_to", (F.col("p") / F.sum("p").over(row_sum)).alias("p"),
-                      F.sum("p").over(row_sum).alias("_rs")).where(F.col("_rs") > 0).drop("_rs")
-    movers = q.select("cohort_from").distinct()
-    stay = (cohorts.join(movers, cohorts.cohort == movers.cohort_from, "left_anti")
-            .select(F.col("cohort").alias("cohort_from"), F.col("cohort").alias("cohort_to"), F.lit(1.0).alias("p")))
-    step = checkpointed(q.unionByName(stay))
-    for _ in range(squarings):
-        step = checkpointed(_square(step))
-    n = cohorts.select(F.count(F.lit(1))).scalar()
-    start = cohorts.select("cohort", (F.lit(1.0) / n).alias("value"))
-    final = (start.join(step, start.cohort == step.cohort_from)
-             .groupBy(F.col("cohort_to").alias("cohort")).agg(F.sum(F.col("value") * F.col("p")).alias("share")))
-    out = cohorts.join(final, "cohort", "left").select(
-        F.col("cohort").cast("int").alias("cohort"), F.coalesce("share", F.lit(0.0)).alias("share"))
-    total = out.select(F.sum("share")).scalar()
-    return out.select("cohort", (F.col("share") / total).alias("share"))
+    step = F.transform("matrix", lambda row, at: F.when(_sum(row) > 0, F.transform(row, lambda p: p / _sum(row)))
+                       .otherwise(F.transform(row, lambda _, to: (to == at).cast("double"))))
+    limit = F.aggregate(F.array_repeat(F.lit(0), squarings), F.col("step"),
+                        lambda power, _: F.transform(power, lambda row: _moved(row, power)))
+    return (_dense(_pooled_matrix(transition_matrix)).select("cohorts", step.alias("step"))
+            .select("cohorts", limit.alias("limit"))
+            .select("cohorts", _moved(F.transform("cohorts", lambda _: F.lit(1.0)), F.col("limit")).alias("mass"))
+            .select(F.explode(F.arrays_zip("cohorts", "mass")).alias("of"), _sum("mass").alias("total"))
+            .select(F.col("of.cohorts").cast("int").alias("cohort"), (F.col("of.mass") / F.col("total")).alias("share")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -139,6 +140,17 @@ def test_stationary_mix_is_fixed_point(spark, small_dir):
     assert np.allclose(got.to_numpy(), s, atol=1e-6)
 
 
+def test_cohort_moves_of_a_small_matrix(spark):
+    """Cohort 3 is only moved to, and cohort 4 has no chance of any move: both keep their clients."""
+    schema = ("campaign_id long, cohort_from int, cohort_to int, "
+              "probability_before decimal(9,6), probability_after decimal(9,6)")
+    cells = [(1, 1, 0.5), (1, 3, 0.5), (4, 1, 0.0), (None, 1, 0.7)]
+    matrix = spark.createDataFrame([(1, a, b, Decimal(str(p)), None) for a, b, p in cells], schema)
+    shares = {r.cohort: r.share for r in clv.stationary_cohort_mix(matrix).collect()}
+    assert shares == {1: pytest.approx(0, abs=1e-9), 3: pytest.approx(2 / 3), 4: pytest.approx(1 / 3)}
+    assert clv.stationary_cohort_mix(matrix.limit(0)).count() == 0
+
+
 def test_calibration_monotone_and_close(spark, medium_dir):
     got = jobs.churn_score_calibration(spark, medium_dir).orderBy("decile").toPandas()
     assert list(got.decile) == list(range(1, 11))

@@ -5,6 +5,10 @@ signatures in several orders, each starting at another value.  In a sorted order
 longest common prefix are neighbours, so a crowded region is compared deep in its prefixes and a
 sparse one near the root, and the number of candidates stays linear however large a group of
 copies is.  Candidates are confirmed on the full shingle sets.
+
+In a crowded region, a set can have more sets around it than the neighbours it is compared with.  So
+sets that share a band of their signatures and are not in one group yet are then compared with each
+other on their full shingle sets, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ NEIGHBOURS, LEAST_DEPTH = 3, 2
 #: Estimated similarity may fall this far below the threshold: over three standard errors.
 SLACK = 0.17
 BLOCK = 4096
+#: Signature values in a band, and shingles in a block of a region; each set counts as ``SET_WEIGHT`` more.
+BAND, REGION_BLOCK, SET_WEIGHT = 4, 500_000, 500
 
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = np.random.default_rng(21).integers(0, 2**63, SIGNATURE, dtype=np.uint64)
@@ -136,6 +142,84 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float)
     return joined.mapInPandas(run, "a long, b long")
 
 
+def bands() -> list[list[int]]:
+    """Positions of the signature values in each band: every value is in two bands, with other values in each."""
+    count = SIGNATURE // BAND
+    return [[BAND * k + i for i in range(BAND)] for k in range(count)] + [[k + count * i for i in range(BAND)] for k in range(count)]
+
+
+def cells(sets: DataFrame) -> DataFrame:
+    """(region, cell, text_key, component) of sets to compare: those in one cell, with each other.
+
+    A region is all ``sets`` (text_key, n_shingles, signature, component) with the same band.  Any two of
+    its sets share a cell unless both are in its largest component, so that component is read
+    once for each block of the others, however large it is.
+    """
+    keys = [F.xxhash64(F.lit(k), *[F.substring("signature", 4 * i + 1, 4) for i in band]) for k, band in enumerate(bands())]
+    members = sets.select("text_key", "component", (F.col("n_shingles") + SET_WEIGHT).alias("weight"),
+                          F.explode(F.array(*keys)).alias("region"))
+    mixed_regions = (members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                     .where("low < high").select("region"))
+    members = checkpointed(members.join(mixed_regions, "region", "left_semi"))
+    sizes = (members.groupBy("region", "component").agg(F.sum("weight").alias("weight"))
+             .groupBy("region").agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("total"))
+             .select("region", F.col("main.component").alias("main"),
+                     F.ceil(F.col("main.weight") / REGION_BLOCK).alias("m"),
+                     F.ceil((F.col("total") - F.col("main.weight")) / REGION_BLOCK).alias("n")))
+    m, n, key = F.col("m"), F.col("n"), F.xxhash64("text_key")
+    steps = lambda count: F.sequence(F.lit(0).cast("long"), count - 1)
+    of_main = F.transform(steps(n), lambda j: F.pmod(key, m) * n + j)
+    own = F.pmod(key, n)
+    of_others = F.concat(F.transform(steps(m), lambda i: i * n + own),
+                         F.transform(F.filter(steps(n), lambda j: j != own),
+                                     lambda j: m * n + F.least(j, own) * n + F.greatest(j, own)))
+    return (members.join(sizes, "region")
+            .select("region", F.explode(F.when(F.col("component") == F.col("main"), of_main).otherwise(of_others)).alias("cell"),
+                    "text_key", "component"))
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of ``sets`` have in common."""
+    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = count > 1
+    column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), BLOCK):
+        part = slice(*np.searchsorted(column, [start, start + BLOCK]))
+        present = np.zeros((len(sets), min(BLOCK, int(shared.sum()) - start)), np.float32)
+        present[row[part], column[part] - start] = 1
+        common += present @ present.T
+    return common
+
+
+def region_links(sets: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Links (a, b) between components of ``sets`` that have sets at least ``similarity`` alike.
+
+    A cell gives at most one link for each of its sets, enough to connect all that are alike in it.
+    """
+    percent = round(similarity * 100)
+    placed = checkpointed(cells(sets))
+    texts = (docs.select(F.xxhash64("text").alias("text_key"), "text")
+             .join(placed.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"]))
+
+    def run(cell: pa.Table) -> pa.Table:
+        component = cell["component"].to_numpy()
+        shingles = [shingle_set(text.as_py(), width) for text in cell["text"]]
+        size, common = np.array([len(s) for s in shingles]), common_shingles(shingles)
+        alike = 100.0 * common >= percent * (size[:, None] + size - common.astype(np.float64))
+        np.fill_diagonal(alike, True)
+        least, previous = np.arange(len(size)), None
+        while previous is None or (least != previous).any():
+            previous, least = least, np.where(alike, least, len(size)).min(axis=1)
+        a, b = component, component[least]
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    return placed.join(texts, "text_key").groupBy("region", "cell").applyInArrow(run, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose sets of ``width``-word shingles are alike.
 
@@ -149,7 +233,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     rows = checkpointed(signatures(docs, width))
     linkable = rows.where("set_key is not null and doc_id is not null")
     sets = checkpointed(linkable.groupBy("set_key")
-                        .agg(F.min("doc_id").alias("node"), F.min(F.struct("text_key", "signature")).alias("one"))
+                        .agg(F.min("doc_id").alias("node"), F.min(F.struct("text_key", "n_shingles", "signature")).alias("one"))
                         .select("set_key", "node", "one.*"))
     links = confirmed(candidates(sets, similarity, partitions), docs, width, similarity)
     names = sets.select("text_key", "node")
@@ -157,8 +241,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     several = linkable.groupBy("doc_id").agg(F.min("set_key").alias("x"), F.max("set_key").alias("y")).where("x <> y")
     repeated = linkable.join(several, "doc_id", "left_semi").join(sets, "set_key").select("doc_id", "node")
     components = connected_components(links.unionAll(repeated).toDF("a", "b"))
-    reach = (sets.join(components, "node", "left")
-             .select("set_key", F.coalesce("component", "node").alias("component")))
+    grouped = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    merged = connected_components(region_links(grouped, docs, width, similarity)).toDF("component", "merged")
+    reach = (grouped.join(merged, "component", "left")
+             .select("set_key", F.coalesce("merged", "component").alias("component")))
     return (rows.join(reach, "set_key", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
                     .alias("component_id"))

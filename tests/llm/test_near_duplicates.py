@@ -1,5 +1,7 @@
 """Near-duplicate groups against links found by comparing all pairs."""
 
+import random
+
 from client_marts.llm.components import connected_components
 from client_marts.llm.near_duplicates import near_duplicates
 
@@ -34,6 +36,20 @@ def test_groups_match_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_separately_edited_copies_are_linked_through_their_original(spark):
+    base = prose(11, 200).split()
+    texts = [" ".join(base)]
+    for copy in range(400):
+        words, picked = list(base), random.Random(copy)
+        for place in picked.sample(range(1, 199), 9):
+            words[place] = f"edit{copy}x{place}"
+        texts.append(" ".join(words))
+    ids = list(range(len(texts)))
+    found = near_duplicates(table(spark, texts), 2).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == expected(texts, ids, 2)
+    assert sum(r.kept for r in found) < 20
+
+
 def test_empty_table(spark):
     assert near_duplicates(table(spark, ["x"]).limit(0)).count() == 0
 

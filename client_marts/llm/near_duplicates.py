@@ -26,7 +26,7 @@ from client_marts.llm.components import connected_components
 from client_marts.llm.tables import read_table
 from client_marts.session import checkpointed
 
-SIGNATURE, ORDERS, PREFIX = 64, 12, 8
+SIGNATURE, ORDERS = 64, 12
 #: Neighbours in a sorted order that each set is compared with, and the least common prefix.
 NEIGHBOURS, LEAST_DEPTH = 3, 2
 #: Estimated similarity may fall this far below the threshold: over three standard errors.
@@ -92,14 +92,17 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def candidates(sets: DataFrame, similarity: float, partitions: int) -> DataFrame:
-    """Pairs (a, b) of text keys of sets that are neighbours in one of the sorted orders."""
-    values = F.col("signature")
-    keys = [F.concat(*[F.substring(values, 4 * ((order * SIGNATURE // ORDERS + k) % SIGNATURE) + 1, 4)
-                       for k in range(PREFIX)]) for order in range(ORDERS)]
-    sketch = F.concat(*[F.substring(values, 4 * k + 4, 1) for k in range(SIGNATURE)])
-    forest = (sets.select("text_key", sketch.alias("sketch"), F.posexplode(F.array(*keys)).alias("tree", "prefix"))
-              .repartitionByRange(partitions, "tree", "prefix", "text_key")
-              .sortWithinPartitions("tree", "prefix", "text_key"))
+    """Pairs (a, b) of text keys of sets that are neighbours in one of the sorted orders.
+
+    An order sorts by the whole signature from its first value on: by ``LEAST_DEPTH`` full values, then by
+    the last byte of each other value, which tells different values apart well enough.
+    """
+    starts = [order * SIGNATURE // ORDERS for order in range(ORDERS)]
+    part = lambda k, skip: F.substring("signature", 4 * (k % SIGNATURE) + 1 + skip, 4 - skip)
+    keys = [F.concat(*[part(start + k, 0 if k < LEAST_DEPTH else 3) for k in range(SIGNATURE)]) for start in starts]
+    forest = (sets.select("text_key", F.posexplode(F.array(*keys)).alias("tree", "path"))
+              .repartitionByRange(partitions, "tree", "path", "text_key")
+              .sortWithinPartitions("tree", "path", "text_key"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail = None
@@ -108,11 +111,11 @@ def candidates(sets: DataFrame, similarity: float, partitions: int) -> DataFrame
             old = 0 if tail is None else len(tail)
             tail = rows.tail(NEIGHBOURS)
             tree, node = rows["tree"].to_numpy(), rows["text_key"].to_numpy()
-            prefix = np.frombuffer(b"".join(rows["prefix"]), ">u4").reshape(-1, PREFIX)
-            marks = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, SIGNATURE)
+            path = np.frombuffer(b"".join(rows["path"]), np.uint8).reshape(len(rows), -1)
+            prefix, marks = path[:, : 4 * LEAST_DEPTH], np.delete(path, [k for k in range(4 * LEAST_DEPTH) if k % 4 < 3], axis=1)
             for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
                 close = np.flatnonzero((tree[step:] == tree[:-step])
-                                       & (prefix[step:, :LEAST_DEPTH] == prefix[:-step, :LEAST_DEPTH]).all(axis=1))
+                                       & (prefix[step:] == prefix[:-step]).all(axis=1))
                 close = close[close + step >= old]
                 alike = (marks[close] == marks[close + step]).mean(axis=1) >= similarity - SLACK
                 a, b = node[close[alike]], node[close[alike] + step]

@@ -50,6 +50,18 @@ def test_separately_edited_copies_are_linked_through_their_original(spark):
     assert sum(r.kept for r in found) < 20
 
 
+def test_pairs_among_many_texts_with_a_common_template(spark):
+    template, texts = prose(12, 130), []
+    for k in range(500):
+        own = [f"own{k}x{i}" for i in range(30)]
+        texts.append(" ".join([template, *own]))
+        if k % 10 == 0:
+            texts.append(" ".join([template, *own[:22], *(f"new{k}x{i}" for i in range(8))]))
+    found = near_duplicates(table(spark, texts), 2).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == expected(texts, range(len(texts)), 2)
+    assert sum(r.kept for r in found) == 500
+
+
 def test_empty_table(spark):
     assert near_duplicates(table(spark, ["x"]).limit(0)).count() == 0
 

@@ -29,8 +29,8 @@ from client_marts.session import checkpointed
 SIGNATURE, ORDERS = 64, 12
 #: Neighbours in a sorted order that each set is compared with, and the least common prefix.
 NEIGHBOURS, LEAST_DEPTH = 3, 2
-#: Estimated similarity may fall this far below the threshold: over three standard errors.
-SLACK = 0.17
+#: Estimated similarity may fall this far below the threshold: at 0.8, fewer than one link in ten million falls further.
+SLACK = 0.3
 BLOCK = 4096
 #: Signature values in a band, and shingles in a block of a region; each set counts as ``SET_WEIGHT`` more.
 BAND, REGION_BLOCK, SET_WEIGHT = 4, 500_000, 500

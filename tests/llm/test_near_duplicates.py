@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from client_marts.llm.components import connected_components
-from client_marts.llm.near_duplicates import near_duplicates
+from client_marts.llm.near_duplicates import SIGNATURE, candidates, near_duplicates
 
 from tests.llm.texts import odd_texts, prose, table
 
@@ -62,6 +64,13 @@ def test_pairs_among_many_texts_with_a_common_template(spark):
     assert sum(r.kept for r in found) == 500
 
 
+def test_low_estimates_are_still_checked(spark):
+    one = np.arange(SIGNATURE, dtype=">u4")
+    other = np.where(np.arange(SIGNATURE) < 36, one, one + 100).astype(">u4")
+    sets = spark.createDataFrame([(1, one.tobytes()), (2, other.tobytes())], "text_key long, signature binary")
+    assert [tuple(pair) for pair in candidates(sets, 0.8, 2).collect()] == [(1, 2)]
+
+
 def test_empty_table(spark):
     assert near_duplicates(table(spark, ["x"]).limit(0)).count() == 0
 

@@ -34,6 +34,8 @@ SLACK = 0.3
 BLOCK = 4096
 #: Signature values in a band, and shingles in a block of a region; each set counts as ``SET_WEIGHT`` more.
 BAND, REGION_BLOCK, SET_WEIGHT = 4, 500_000, 500
+#: Keys of a join that are sent to every executor at most.
+FEW_KEYS = 500_000
 
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = np.random.default_rng(21).integers(0, 2**63, SIGNATURE, dtype=np.uint64)
@@ -124,12 +126,23 @@ def candidates(sets: DataFrame, similarity: float, partitions: int) -> DataFrame
     return forest.mapInPandas(run, "a long, b long").where("a <> b").distinct()
 
 
+def sent_if_few(keys: DataFrame) -> DataFrame:
+    """Stored ``keys``, marked to be sent to every executor if they are few: the other side of a join then stays in place."""
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
+def texts_of(keys: DataFrame, docs: DataFrame) -> DataFrame:
+    """(text_key, text) of the texts whose keys are in ``keys`` (text_key)."""
+    return (docs.select(F.xxhash64("text").alias("text_key"), "text").join(sent_if_few(keys.distinct()), "text_key", "left_semi")
+            .dropDuplicates(["text_key"]))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """The pairs whose full shingle sets are at least ``similarity`` alike (in whole hundredths)."""
     percent = round(similarity * 100)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    texts = (docs.select(F.xxhash64("text").alias("text_key"), "text").join(needed, "text_key", "left_semi")
-             .dropDuplicates(["text_key"]))
+    pairs = checkpointed(pairs)
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("text_key")), docs)
     joined = (pairs.join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -163,7 +176,7 @@ def cells(sets: DataFrame) -> DataFrame:
                           F.explode(F.array(*keys)).alias("region"))
     mixed_regions = (members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                      .where("low < high").select("region"))
-    members = checkpointed(members.join(mixed_regions, "region", "left_semi"))
+    members = checkpointed(members.join(sent_if_few(mixed_regions), "region", "left_semi"))
     sizes = (members.groupBy("region", "component").agg(F.sum("weight").alias("weight"))
              .groupBy("region").agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("total"))
              .select("region", F.col("main.component").alias("main"),
@@ -205,8 +218,7 @@ def region_links(sets: DataFrame, docs: DataFrame, width: int, similarity: float
     """
     percent = round(similarity * 100)
     placed = checkpointed(cells(sets))
-    texts = (docs.select(F.xxhash64("text").alias("text_key"), "text")
-             .join(placed.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"]))
+    texts = texts_of(placed.select("text_key"), docs)
 
     def run(cell: pa.Table) -> pa.Table:
         component = cell["component"].to_numpy()

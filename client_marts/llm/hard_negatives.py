@@ -25,8 +25,10 @@ POSITIVES, NEGATIVES = 5, 10
 BAND = (30, 90)
 #: Clusters of anchors, the anchors that their centres are fitted on, and rounds of fitting.
 CLUSTERS, SAMPLE, ROUNDS = 32, 2_048, 10
-#: Most rows in a block on average, anchors served at once, and rows at the start of a list that are scored together.
-BLOCK, AT_ONCE, FIRST_ROWS = 131_072, 256, 1_024
+#: Rows in a block on average, at least and at most: every block sends candidates of its own for each anchor.
+SMALL_BLOCK, BLOCK = 2_048, 131_072
+#: Anchors served at once, and rows at the start of a list that are scored together.
+AT_ONCE, FIRST_ROWS = 256, 1_024
 #: Vectors of integers from this length on take no part: their scores, in percent, may not fit a long.
 TOO_LONG = 2.0**28
 
@@ -226,7 +228,8 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = POSITIV
         centres[width] = fitted_centres(np.array(vectors, np.float64).reshape(len(vectors), width))
     asked = checkpointed(_clustered(asked, centres))
     radii = {(r.width, r.cluster): r.radius for r in asked.groupBy("width", "cluster").agg(F.max("angle").alias("radius")).collect()}
-    blocks = max(-(-rows.count() // BLOCK), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    count, partitions = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(-(-count // BLOCK), min(partitions, count // SMALL_BLOCK + 1))
 
     first = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "vec_id"))
     found = (_best(usable(rows), asked, blocks, centres, radii, True, positives).withColumn("at", first("anchor_id"))

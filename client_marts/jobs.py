@@ -21,7 +21,7 @@ from client_marts.plans import (
     address, churn, clv, incremental, marts, models, pipeline, quality, revenue, segments)
 from client_marts.session import location_tag, shared_dir, warehouse_dir
 from client_marts.sources.readers import input_location, input_sizes, is_folder, read_input, read_inputs
-from client_marts.sources.sinks import ParquetTableStore
+from client_marts.sources.sinks import CatalogTableStore, ReleaseStore
 from client_marts.streaming import revenue_stream
 
 
@@ -30,20 +30,17 @@ def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     return [inputs[t] for t in tables]
 
 
-def mart_store(spark: SparkSession, data_dir: str) -> ParquetTableStore:
+def mart_store(spark: SparkSession, data_dir: str) -> ReleaseStore:
     """The table store holding the nine marts built from ``data_dir``."""
-    return ParquetTableStore(spark, warehouse_dir(spark, "client_marts", "marts", location_tag(data_dir)))
+    return ReleaseStore(spark, warehouse_dir(spark, "client_marts", "marts", location_tag(data_dir)))
 
 
 def _replace_mart(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
-    """Replace a mart's table with ``df`` (one write) and return the table.
-
-    Staging every mart before any table is replaced is the monthly run's job
-    (``publish_marts``); a single mart is written straight to its table.
-    """
-    store = mart_store(spark, data_dir)
-    store.replace(name, df)
-    return store.read(name)
+    """Publish ``df`` as the new version of one mart's table and return that version."""
+    release = mart_store(spark, data_dir).draft()
+    table = release.write(name, df)
+    release.publish()
+    return table
 
 
 # --------------------------------------------------------------------------- marts
@@ -440,10 +437,11 @@ def publish_marts(spark: SparkSession, data_dir: str, locations: Mapping[str, st
 
 
 def growth_flags_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the growth-flag table twice and read it back."""
+    """Replace the growth-flag table of the session's catalog twice and read it back by its name."""
     target, _ = _job_dirs(spark, "growth_flags_table_roundtrip", data_dir)
     flags = marts.growth_flags(read_input(spark, data_dir, "client_revenue"))
-    return pipeline.replace_twice_and_read(flags, ParquetTableStore(spark, target), "growth_flags")
+    store = CatalogTableStore(spark, f"client_marts_{location_tag(data_dir)}", target)
+    return pipeline.replace_twice_and_read(flags, store, "growth_flags")
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,10 +472,11 @@ def revenue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     target, _ = _job_dirs(spark, "revenue_quarantine", data_dir)
     rev, products = _read(spark, data_dir, "client_revenue", "product_dict")
     clean, quarantined = revenue.revenue_quarantine(rev, products)
-    store = ParquetTableStore(spark, target)
-    store.replace("clean", clean)
-    store.replace("quarantined", quarantined)
-    return store.read("quarantined")
+    release = ReleaseStore(spark, target).draft()
+    release.write("clean", clean)
+    rejected = release.write("quarantined", quarantined)
+    release.publish()
+    return rejected
 
 
 def period_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,19 +47,17 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = 65_536,
                   spread: int | None = None) -> DataFrame:
     """Repeat each row ``count_col`` times (a null or zero count keeps it once).
 
-    Counts above ``chunk`` are cut into chunks that are spread over partitions
-    before they are expanded, so a key with a huge count is generated by many
-    tasks instead of one.  All other rows are expanded where they are.
+    Counts above ``chunk`` are cut into chunks.  The compact rows are dealt over ``spread`` partitions
+    (by default the session's) before they are repeated, so a key with a huge count is generated by many
+    tasks instead of one.
     """
+    spread = spread or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = F.greatest(F.coalesce(F.col(count_col), F.lit(1)), F.lit(1)).cast("long")
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk)).cast("long"))
     pieces = (df.withColumn("_n", n)
               .withColumn("_chunk", F.explode(chunks))
-              .withColumn("_size", F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk)))
-    keys = [F.col("_chunk"), *[F.col(c) for c in df.columns]]
-    large = pieces.where(F.col("_n") > chunk)
-    large = large.repartition(spread, *keys) if spread else large.repartition(*keys)
-    pieces = pieces.where(F.col("_n") <= chunk).unionByName(large)
+              .withColumn("_size", F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk))
+              .repartition(spread, "_chunk", *df.columns))
     out = pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
     return out.drop("_n", "_chunk", "_size", "_copy")
 

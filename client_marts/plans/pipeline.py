@@ -1,4 +1,4 @@
-"""The monthly run: build the nine marts, then replace their tables."""
+"""The monthly run: build the nine marts and publish them as one release."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from client_marts.functions.expressions import DEFAULT_MARGIN
 from client_marts.plans import marts
 from client_marts.session import checkpointed
-from client_marts.sources.sinks import table_counts
+from client_marts.sources.sinks import JdbcTableStore, ReleaseStore, table_counts
 
 MART_NAMES = ["growth_flags", "cohort_transitions", "churn_scores", "churn_flags", "product_revenue",
               "clv_timeline", "client_snapshot", "cohort_avg_revenue", "cohort_avg_clv"]
@@ -55,35 +55,30 @@ def _run_all(tasks: Mapping[str, Callable[[], object]]) -> dict[str, object]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def stage(built: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Compute every mart into the shared checkpoint folder before anything is replaced.
+def publish_marts(spark: SparkSession, inputs: Mapping[str, DataFrame], store: ReleaseStore, sample_id: int = 1,
+                  seg_id: int = 1, model_id: int = 2, margin: Decimal = DEFAULT_MARGIN,
+                  database: JdbcTableStore | None = None) -> DataFrame:
+    """Write the nine marts as one release of ``store`` and return the row count read back from each.
 
-    A failure while staging leaves every published table as it was; the staged
-    copies also cut the lineage, so replacing a table reads finished files.
-    """
-    return _run_all({name: (lambda df=df: checkpointed(df)) for name, df in built.items()})
-
-
-def publish(staged: Mapping[str, DataFrame], store) -> DataFrame:
-    """Replace one table per mart and return the row count read back from each."""
-    _run_all({name: (lambda name=name, df=df: store.replace(name, df)) for name, df in staged.items()})
-    return table_counts(store, list(staged))
-
-
-def publish_marts(spark: SparkSession, inputs: Mapping[str, DataFrame], store, sample_id: int = 1,
-                  seg_id: int = 1, model_id: int = 2, margin: Decimal = DEFAULT_MARGIN) -> DataFrame:
-    """Build, stage and publish the nine marts; a rerun replaces the same tables again.
-
-    The CLV timeline is staged first, because the timeline mart and both cohort
-    averages read it.
+    Every mart is written once.  All nine take effect together when the last is complete, so a run that fails
+    leaves the previous release in place.  The CLV timeline is written first, because both cohort averages
+    read it.  With a ``database`` its tables are then replaced from the finished release, and counted.
     """
+    release = store.draft()
     timeline = marts.clv_timeline(inputs["clv_projection"], inputs["business_segment"], inputs["segmentation"],
                                   seg_id=seg_id)
-    shared = _run_all({"timeline": lambda: checkpointed(timeline),
+    shared = _run_all({"timeline": lambda: release.write("clv_timeline", timeline),
                        "products": lambda: marts.product_columns(inputs["client_revenue"])})
     built = build_marts(inputs, sample_id, seg_id, model_id, margin, timeline=shared["timeline"],
                         products=shared["products"])
-    return publish(stage(built), store)
+    written = _run_all({name: (lambda name=name, df=df: release.write(name, df))
+                        for name, df in built.items() if name != "clv_timeline"})
+    written["clv_timeline"] = shared["timeline"]
+    release.publish()
+    if database:
+        _run_all({name: (lambda name=name, df=df: database.replace(name, df)) for name, df in written.items()})
+        written = {name: database.read(name) for name in written}
+    return table_counts({name: written[name] for name in MART_NAMES})
 
 
 def replace_twice_and_read(df: DataFrame, store, name: str) -> DataFrame:

@@ -1,43 +1,99 @@
-"""Table sinks: replace a named table with a DataFrame and read it back.
+"""Stores of named tables: replace a table with a DataFrame and read it back.
 
-Two stores share one small interface: Parquet folders under a root (the
-session's warehouse on a cluster, so every executor sees them) and any JDBC
-database.  ``replace`` always overwrites, so publishing twice never appends.
+Parquet tables lie under a root that every executor sees, such as the session's warehouse.  Their names
+point to folders that are written once and never changed, so a table is replaced by pointing its name to a
+new folder and whoever still reads the old one is not disturbed.  Removing folders that no one reads any
+more is left to the owner of the root.  A JDBC database replaces its tables in place.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class ParquetTableStore:
-    """Tables as Parquet folders ``<root>/<name>``."""
+class Release:
+    """Tables of a ``ReleaseStore`` that are written one by one and take effect together."""
+
+    def __init__(self, store: ReleaseStore):
+        self.store = store
+        self.folder = f"{store.root}/{uuid.uuid4().hex}"
+        self.names: list[str] = []
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table and return what was stored; others see it once the release is published."""
+        df.write.parquet(f"{self.folder}/{name}")
+        self.names.append(name)
+        return self.store.spark.read.parquet(f"{self.folder}/{name}")
+
+    def publish(self) -> None:
+        """Point the names of all tables written so far to them, in one step."""
+        number = (self.store.releases().agg(F.max("number")).first()[0] or 0) + 1
+        rows = [(number, name, f"{self.folder}/{name}") for name in self.names]
+        self.store.spark.createDataFrame(rows, ReleaseStore.ENTRY).coalesce(1).write.mode("append").parquet(self.store.manifest)
+
+
+class ReleaseStore:
+    """Parquet tables under ``root``, found through a list of releases.
+
+    The list grows by one file for each release.  A run that stops before that file is complete leaves every
+    name as it was.  A release needs not hold all tables: the others keep their latest version.
+    """
+
+    ENTRY = "number int, name string, path string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.manifest = f"{self.root}/releases"
+
+    def releases(self) -> DataFrame:
+        """(number, name, path) of every table of every release."""
+        try:
+            return self.spark.read.schema(self.ENTRY).parquet(self.manifest)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.ENTRY)
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def draft(self) -> Release:
+        return Release(self)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        release = self.draft()
+        release.write(name, df)
+        release.publish()
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+    def paths(self) -> dict[str, str]:
+        """Where the current version of every table lies."""
+        latest = self.releases().groupBy("name").agg(F.max(F.struct("number", "path")).alias("latest"))
+        return {row["name"]: row.latest.path for row in latest.collect()}
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The current version of a table; a later release doesn't change the returned DataFrame."""
+        return self.spark.read.parquet(self.paths()[name])
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except Exception:
-            return False
-        return True
+
+class CatalogTableStore:
+    """Tables of a database in the session's catalog, stored as Parquet under ``root``."""
+
+    def __init__(self, spark: SparkSession, database: str, root: str):
+        self.spark = spark
+        self.database = database
+        self.root = root.rstrip("/")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        path = f"{self.root}/{uuid.uuid4().hex}/{name}"
+        df.write.mode("overwrite").option("path", path).saveAsTable(f"`{self.database}`.`{name}`")
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(f"`{self.database}`.`{name}`")
 
 
 class JdbcTableStore:
@@ -55,9 +111,6 @@ class JdbcTableStore:
     def replace(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").jdbc(self.url, name, properties=self.options)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").jdbc(self.url, name, properties=self.options)
-
     def read(self, name: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, name, properties=self.options)
 
@@ -68,11 +121,8 @@ def conform_to(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
 
 
-def table_counts(store, names) -> DataFrame:
-    """One row per table with the number of rows read back from the store."""
-    parts = [store.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(n).alias("mart"), "row_count") for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table with its number of rows."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count")
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)

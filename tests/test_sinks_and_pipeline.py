@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from client_marts import jobs
 from client_marts.plans import marts, pipeline, revenue
 from client_marts.sources.readers import input_sizes, read_input, read_inputs
 from client_marts.sources.schema import InputSchemaError, conform
-from client_marts.sources.sinks import JdbcTableStore, ParquetTableStore, conform_to
+from client_marts.sources.sinks import CatalogTableStore, JdbcTableStore, ReleaseStore, conform_to
 from tests.oracle import assert_same_rows
 
 
@@ -46,35 +47,55 @@ def test_jdbc_replace_twice_round_trip(spark, small_dir):
     assert_same_rows(back, flags.toPandas())
 
 
-def test_parquet_store_replaces(spark, small_dir, scratch):
-    store = ParquetTableStore(spark, tempfile.mkdtemp(dir=scratch))
+def test_catalog_table_is_replaced_and_read_by_name(spark, small_dir, scratch):
+    store = CatalogTableStore(spark, f"db_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp(dir=scratch))
     flags = marts.growth_flags(read_input(spark, small_dir, "client_revenue"))
     back = pipeline.replace_twice_and_read(flags, store, "growth_flags")
-    assert_same_rows(back, flags.toPandas())
+    assert back.schema == flags.schema
+    assert_same_rows(spark.sql(f"SELECT * FROM {store.database}.growth_flags"), flags.toPandas())
+    store.replace("growth_flags", flags.limit(1))
+    assert store.read("growth_flags").count() == 1 and back.count() == flags.count()
+
+
+def test_release_switches_all_its_tables_at_once(spark, scratch):
+    store = ReleaseStore(spark, tempfile.mkdtemp(dir=scratch))
+    number = lambda n: spark.createDataFrame([(n,)], "n int")
+    store.replace("a", number(1))
+    store.replace("b", number(1))
+    before = store.read("a")
+    release = store.draft()
+    assert release.write("a", number(2)).first().n == 2
+    release.write("c", number(2))
+    assert store.read("a").first().n == 1 and set(store.paths()) == {"a", "b"}
+    release.publish()
+    assert {name: store.read(name).first().n for name in store.paths()} == {"a": 2, "b": 1, "c": 2}
+    assert before.first().n == 1  # what was read earlier is still there
 
 
 def test_publish_marts_counts_and_rerun(spark, small_dir, scratch):
     inputs = read_inputs(spark, small_dir)
-    store = ParquetTableStore(spark, tempfile.mkdtemp(dir=scratch))
+    store = ReleaseStore(spark, tempfile.mkdtemp(dir=scratch))
     first = {r.mart: r.row_count for r in pipeline.publish_marts(spark, inputs, store).collect()}
     expected = {name: df.count() for name, df in pipeline.build_marts(inputs).items()}
     assert first == expected
     second = {r.mart: r.row_count for r in pipeline.publish_marts(spark, inputs, store).collect()}
     assert second == expected
     assert_same_rows(store.read("clv_timeline"), pipeline.build_marts(inputs)["clv_timeline"].toPandas())
+    written = [r.path for r in store.releases().collect()]
+    assert len(written) == len(set(written)) == 18  # each run writes each mart once
 
 
-def test_failed_staging_leaves_tables(spark, small_dir, scratch):
+def test_failed_run_leaves_tables(spark, small_dir, scratch):
     inputs = read_inputs(spark, small_dir)
-    store = ParquetTableStore(spark, tempfile.mkdtemp(dir=scratch))
+    store = ReleaseStore(spark, tempfile.mkdtemp(dir=scratch))
     pipeline.publish_marts(spark, inputs, store)
-    before = store.read("growth_flags").count()
+    before = store.paths()
     broken = dict(inputs)
     # Fails while the marts are being computed, after some may already be done.
     broken["client_revenue"] = inputs["client_revenue"].where(F.expr("assert_true(client_id IS NULL) IS NULL"))
     with pytest.raises(Exception):
         pipeline.publish_marts(spark, broken, store)
-    assert store.read("growth_flags").count() == before
+    assert store.paths() == before
 
 
 def test_register_views(spark, small_dir):
@@ -85,20 +106,33 @@ def test_register_views(spark, small_dir):
 
 
 def test_mart_job_replaces_its_table(spark, small_dir):
-    first = jobs.cohort_transitions(spark, small_dir).count()
+    earlier = jobs.cohort_transitions(spark, small_dir)
+    first = earlier.count()
     again = jobs.cohort_transitions(spark, small_dir)
-    assert again.count() == first == marts.cohort_transitions(read_input(spark, small_dir, "transition_matrix")).count()
+    assert again.count() == earlier.count() == first == marts.cohort_transitions(read_input(spark, small_dir, "transition_matrix")).count()
     assert jobs.mart_store(spark, small_dir).read("cohort_transitions").count() == first
 
 
-def test_publish_all_marts_over_jdbc(spark, small_dir):
+def test_monthly_run_with_other_ids_and_a_relocated_input(spark, small_dir, scratch):
+    moved = f"{tempfile.mkdtemp(dir=scratch)}/scores"
+    read_input(spark, small_dir, "scores").where("sample_id = 2").write.parquet(moved)
+    counts = {r.mart: r.row_count for r in jobs.publish_marts(
+        spark, small_dir, {"scores": moved}, sample_id=2, seg_id=2, model_id=1, margin=Decimal("0.5")).collect()}
+    inputs = read_inputs(spark, small_dir, locations={"scores": moved})
+    assert counts == {name: df.count() for name, df in pipeline.build_marts(inputs, 2, 2, 1).items()}
+    store = jobs.mart_store(spark, small_dir)
+    assert [r.model_id for r in store.read("churn_scores").select("model_id").distinct().collect()] == [1]
+    assert store.read("product_revenue").where("profit * 2 != revenue").count() == 0
+
+
+def test_publish_all_marts_over_jdbc(spark, small_dir, scratch):
     url = f"jdbc:derby:memory:publish_{uuid.uuid4().hex[:8]};create=true"
-    store = JdbcTableStore(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    database = JdbcTableStore(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    store = ReleaseStore(spark, tempfile.mkdtemp(dir=scratch))
     inputs = read_inputs(spark, small_dir)
-    counts = {r.mart: r.row_count for r in pipeline.publish_marts(spark, inputs, store).collect()}
-    assert counts == {name: df.count() for name, df in pipeline.build_marts(inputs).items()}
-    again = {r.mart: r.row_count for r in pipeline.publish_marts(spark, inputs, store).collect()}
-    assert again == counts
+    expected = {name: df.count() for name, df in pipeline.build_marts(inputs).items()}
+    for _ in range(2):
+        assert {r.mart: r.row_count for r in pipeline.publish_marts(spark, inputs, store, database=database).collect()} == expected
 
 
 def test_quarantine_partitions_the_feed(spark, odd_dir):

@@ -100,3 +100,9 @@ def exact_mean(value: str | Column) -> Column:
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """``num / den`` as a double, null when the denominator is 0 or null."""
     return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))
+
+
+def months_of_margin(retention: str | Column, months: int = 36, discount: float = 0.01) -> Column:
+    """How many months' margin a client is worth: retention and discount compound over ``months``."""
+    kept = col_of(retention).cast("double") / F.lit(1 + discount)
+    return F.when(kept == 1, F.lit(float(months))).otherwise((1 - F.pow(kept, F.lit(months))) / (1 - kept))

@@ -541,15 +541,13 @@ def churn_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def behavioral_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the behavioural segmentation by clustering revenue behaviour."""
-    rev, seg, business = _read(spark, data_dir, "client_revenue", "segmentation", "business_segment")
-    return models.behavioral_clustering(rev, seg, business)
+    """Recompute the behavioural segmentation by clustering what clients do."""
+    return models.behavioral_clustering(*_read(spark, data_dir, "client_activity", "segmentation"))
 
 
 def clv_projection_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild CLV actuals, cohorts and a six-month forecast from revenue and the transition matrix."""
-    rev, clv_rows, matrix = _read(spark, data_dir, "client_revenue", "clv_projection", "transition_matrix")
-    return models.clv_projection_model(rev, clv_rows, matrix)
+    """Rebuild CLV actuals, cohorts and a six-month forecast from margins and retention."""
+    return models.clv_projection_model(*_read(spark, data_dir, "clv_drivers", "clv_projection"))
 
 
 def client_360(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,21 @@ def segmentation_run_crosstab(segmentation: DataFrame, run_a: int = 1, run_b: in
     return counts.select("cluster_a", "cluster_b", "client_dates", safe_ratio("client_dates", total).alias("share"))
 
 
+def adjusted_rand_index(assigned: DataFrame, run_a: int, run_b: int) -> DataFrame:
+    """One row, (client_dates, agreement): how far two runs put the same client-months together.
+
+    1 means the same groups under any numbers, about 0 as much as by chance.  Null without two
+    client-months that both runs assigned, or if either run has a single group or only groups of one.
+    """
+    pairs = lambda count: F.sum(F.col(count) * (F.col(count) - 1) / 2)
+    cells = segmentation_run_crosstab(assigned, run_a, run_b)
+    sums = [cells.agg(F.sum("client_dates").alias("client_dates"), pairs("client_dates").alias("both"))]
+    sums += [cells.groupBy(f"cluster_{run}").agg(F.sum("client_dates").alias("n")).agg(pairs("n").alias(run)) for run in ("a", "b")]
+    row = sums[0].select("client_dates", "both", sums[1].scalar().alias("a"), sums[2].scalar().alias("b"))
+    chance = F.try_divide(F.col("a") * F.col("b"), F.col("client_dates").cast("double") * (F.col("client_dates") - 1) / 2)
+    return row.select("client_dates", F.try_divide(F.col("both") - chance, (F.col("a") + F.col("b")) / 2 - chance).alias("agreement"))
+
+
 def segment_revenue_share(client_revenue: DataFrame, business_segment: DataFrame) -> DataFrame:
     """Monthly revenue per business segment and its share of the month's revenue."""
     totals = period_totals(client_revenue.where(

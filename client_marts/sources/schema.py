@@ -1,4 +1,4 @@
-"""Declared schemas of the eight inputs and the check that enforces them."""
+"""Declared schemas of the inputs and the check that enforces them."""
 
 from __future__ import annotations
 
@@ -64,6 +64,23 @@ INPUT_SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
         ("probability_before", T.DecimalType(9, 6)),
         ("probability_after", T.DecimalType(9, 6)),
     ],
+    "clv_drivers": [
+        ("client_id", T.LongType()),
+        ("reporting_date", T.DateType()),
+        ("monthly_margin", T.DecimalType(18, 8)),
+        ("retention_rate", T.DecimalType(5, 4)),
+    ],
+    "client_activity": [
+        ("client_id", T.LongType()),
+        ("reporting_date", T.DateType()),
+        ("app_logins", T.IntegerType()),
+        ("card_payments", T.IntegerType()),
+        ("transfers", T.IntegerType()),
+        ("cash_withdrawals", T.IntegerType()),
+        ("branch_visits", T.IntegerType()),
+        ("complaints", T.IntegerType()),
+        ("average_balance", MONEY),
+    ],
 }
 
 # Columns that may be absent without stopping a run: nothing reads them for the
@@ -75,7 +92,9 @@ OPTIONAL_COLUMNS: dict[str, set[str]] = {
     "transition_matrix": {"campaign_id", "probability_after"},
 }
 
-INPUT_TABLES = tuple(INPUT_SCHEMAS)
+#: The inputs of the models behind the marts' own inputs; the monthly run doesn't read them.
+MODEL_TABLES = ("clv_drivers", "client_activity")
+INPUT_TABLES = tuple(name for name in INPUT_SCHEMAS if name not in MODEL_TABLES)
 
 
 class InputSchemaError(ValueError):

@@ -10,10 +10,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from client_marts.sources.schema import INPUT_TABLES
+from client_marts.sources.schema import INPUT_SCHEMAS
 
 
-def duckdb_result(sql: str, data_dir: str, tables=INPUT_TABLES) -> pd.DataFrame:
+def duckdb_result(sql: str, data_dir: str, tables=INPUT_SCHEMAS) -> pd.DataFrame:
     """Run ``sql`` with each input registered as a view under its own name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

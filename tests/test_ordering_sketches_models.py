@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from decimal import Decimal
 
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from client_marts import jobs
 from client_marts.operators.ordering import positions, running_totals
-from client_marts.plans import churn, clv, models
+from client_marts.plans import churn, clv, models, segments
 from client_marts.sources.readers import read_input
+from tests.helpers import money, table
 
 
 def test_running_totals_match_pandas(spark):
@@ -177,14 +179,47 @@ def test_clustering_is_deterministic_and_sized(spark, small_dir):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_clv_model_tracks_delivered_clv(spark, medium_dir):
-    rev, clv_rows, tm = (read_input(spark, medium_dir, t) for t in ("client_revenue", "clv_projection", "transition_matrix"))
-    out = models.clv_projection_model(rev, clv_rows, tm)
-    fitted = out.where("observation_type = 'Historical'").select("client_id", "reporting_date",
-                                                                 F.col("current_clv").alias("fit"))
-    delivered = clv_rows.where("observation_type = 'Historical'").select(
-        "client_id", "reporting_date", "current_clv").distinct()
-    both = fitted.join(delivered, ["client_id", "reporting_date"]).toPandas().astype({"fit": float, "current_clv": float})
-    assert both["fit"].corr(both["current_clv"]) > 0.3
-    future = out.where("observation_type = 'Future'")
-    assert future.select("reporting_date").distinct().count() == models.FORECAST_MONTHS
+def test_clusters_agree_with_the_delivered_run(spark, medium_dir):
+    """The clusters' numbers differ, their groups hardly; chance would give about 0."""
+    seg = read_input(spark, medium_dir, "segmentation")
+    found = jobs.behavioral_clustering(spark, medium_dir)
+    run = found.first().seg_id
+    assert segments.adjusted_rand_index(seg.unionByName(found), 1, run).first().agreement > 0.8
+
+
+def test_adjusted_rand_index_of_known_groups(spark):
+    day = dt.date(2024, 1, 1)
+    of = lambda a, b: segments.adjusted_rand_index(table(spark, "segmentation", [
+        *((i, day, 1, x) for i, x in enumerate(a)), *((i, day, 2, x) for i, x in enumerate(b))]), 1, 2).first()
+    assert of([1, 1, 2, 2], [7, 7, 5, 5]) == (4, 1.0)
+    assert of([0, 0, 1, 1], [0, 0, 1, 2]).agreement == pytest.approx(4 / 7)
+    assert of([0, 0, 0, 1, 1, 1], [0, 1, 2, 0, 1, 2]).agreement < 0
+    assert of([1], [1]) == (1, None) and of([], []) == (None, None)
+
+
+def test_clv_model_gives_the_delivered_clv(spark, medium_dir):
+    clv_rows, drivers = (read_input(spark, medium_dir, t) for t in ("clv_projection", "clv_drivers"))
+    found = models.clv_projection_model(drivers, clv_rows)
+    delivered = clv_rows.distinct().select("client_id", "reporting_date", F.col("current_clv").alias("delivered"),
+                                           F.col("micro_segment_id").alias("cohort"))
+    both = found.join(delivered, ["client_id", "reporting_date"]).cache()
+    actual = both.where("observation_type = 'Historical' and delivered is not null and current_clv is not null")
+    assert actual.count() > 0.98 * both.where("observation_type = 'Historical'").count() > 5000
+    assert actual.where("current_clv != delivered").count() == 0
+    assert actual.agg(F.avg((F.col("micro_segment_id") == F.col("cohort")).cast("double"))).first()[0] > 0.85
+    future = both.where("observation_type = 'Future'")
+    assert found.where("observation_type = 'Future'").select("reporting_date").distinct().count() == models.FORECAST_MONTHS
+    assert future.agg(F.median(F.abs(F.col("current_clv") / F.col("delivered") - 1))).first()[0] < 0.13
+    both.unpersist()
+
+
+def test_clv_of_single_clients(spark):
+    day, rates = dt.date(2024, 6, 1), ["1.0000", "0.0000", None, "0.9000"]
+    rows = [(i, day, Decimal("100"), r and Decimal(r)) for i, r in enumerate(rates)]
+    delivered = [(i, day, "Historical", c, money(v)) for i, (c, v) in enumerate([(1, 50), (1, 150), (2, 900), (2, 1100), (None, 5), (3, None)])]
+    found = models.clv_projection_model(table(spark, "clv_drivers", [*rows, rows[0]]), table(spark, "clv_projection", delivered), horizon=1)
+    got = {(r.client_id, r.observation_type): (r.reporting_date.month, r.micro_segment_id, r.current_clv) for r in found.collect()}
+    worth = money(round(sum(100 / 1.01**k for k in range(36)), 2))
+    assert got[0, "Historical"] == (6, 2, worth) and got[0, "Future"] == (7, 2, worth)
+    assert got[1, "Historical"] == (6, 1, money(100)) and got[2, "Historical"] == (6, None, None)
+    assert len(got) == 8

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from client_marts.functions.expressions import DEFAULT_MARGIN
 from client_marts.operators import periods, sketches
+from client_marts.operators.relational import select_run
 from client_marts.plans import (
-    address, churn, clv, incremental, marts, models, pipeline, quality, revenue, segments)
+    actions, address, churn, clv, incremental, marts, models, pipeline, quality, revenue, segments)
 from client_marts.session import location_tag, shared_dir, warehouse_dir
 from client_marts.sources.readers import input_location, input_sizes, is_folder, read_input, read_inputs
 from client_marts.sources.sinks import CatalogTableStore, ReleaseStore
@@ -197,6 +198,11 @@ def growth_flags_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.growth_flags_as_of(read_input(spark, data_dir, "client_revenue"))
 
 
+def revenue_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, restated and repeated revenue per month between the runs of mid-June and mid-July 2024."""
+    return revenue.revenue_run_reconciliation(read_input(spark, data_dir, "client_revenue"))
+
+
 def revenue_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivered version of each account-month."""
     return revenue.revenue_latest_version(read_input(spark, data_dir, "client_revenue"))
@@ -364,8 +370,35 @@ def client_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return address.client_address_history(read_input(spark, data_dir, "client_address"))
 
 
+# --------------------------------------------------------------------------- actions
+
+def client_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the advisers' trigger table: months in which something about a client turned."""
+    inputs = _read(spark, data_dir, "scores", "clv_projection", "business_segment", "client_revenue")
+    return _replace_mart(spark, data_dir, "client_triggers", actions.client_triggers(*inputs))
+
+
+def next_best_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three products to offer to each client with revenue in the latest month."""
+    return actions.next_best_product(read_input(spark, data_dir, "client_revenue"))
+
+
+def campaign_clv_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected CLV gain and rank of every campaign in every cohort."""
+    return actions.campaign_clv_gain(*_read(spark, data_dir, "transition_matrix", "clv_projection"))
+
+
 # --------------------------------------------------------------------------- inputs and sketches
 
+def input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients with revenue that the scores, segments and CLV rows of the monthly run cover, per month."""
+    rev, scores, seg, business, clv_rows = _read(
+        spark, data_dir, "client_revenue", "scores", "segmentation", "business_segment", "clv_projection")
+    return quality.input_coverage(rev, {
+        "scores": select_run(scores, sample_id=1, model_id=2), "segmentation": select_run(seg, seg_id=1),
+        "business_segment": business, "clv_projection": clv_rows})
+
+
 def input_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows delivered more than once in each input."""
     return quality.input_duplicate_report(read_inputs(spark, data_dir, keep_extra=True))

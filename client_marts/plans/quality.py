@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from client_marts.functions.expressions import safe_ratio
 from client_marts.operators.periods import ACTUAL_LABEL, FORECAST_LABEL
 
 
@@ -36,3 +38,24 @@ def clv_label_report(clv: DataFrame) -> DataFrame:
         F.min("reporting_date").alias("first_date"), F.max("reporting_date").alias("last_date"))
     exact = F.coalesce(F.col("observation_type").isin(ACTUAL_LABEL, FORECAST_LABEL), F.lit(False))
     return out.select("observation_type", "row_count", "first_date", "last_date", exact.alias("exact"))
+
+
+def input_coverage(client_revenue: DataFrame, inputs: Mapping[str, DataFrame]) -> DataFrame:
+    """How many of the clients with revenue in a month each input covers in that month.
+
+    Every input gets a row for each revenue month from its own earliest date on, with zeros where it has
+    no rows.  ``inactive_clients`` are in the input but have no revenue row in the month.
+    """
+    keys = ["client_id", "reporting_date"]
+    active = client_revenue.where("client_id is not null").select(*keys, F.lit(1).alias("active")).distinct()
+    rows = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("input_name"), *keys) for name, df in inputs.items()])
+    starts = rows.groupBy("input_name").agg(F.min("reporting_date").alias("start"))
+    months = client_revenue.where("reporting_date is not null").groupBy("reporting_date").agg(
+        F.count_distinct("client_id").alias("active_clients"))
+    grid = (months.withColumn("input_name", F.explode(F.array(*[F.lit(name) for name in inputs]))).join(starts, "input_name")
+            .where("reporting_date >= start"))
+    found = (rows.where("client_id is not null").distinct().join(active, keys, "left").groupBy("input_name", "reporting_date")
+             .agg(F.count("active").alias("covered"), F.count_if(F.col("active").isNull()).alias("inactive")))
+    out = grid.join(found, ["input_name", "reporting_date"], "left").na.fill(0, ["covered", "inactive"])
+    return out.select("input_name", "reporting_date", "active_clients", F.col("covered").alias("covered_clients"),
+                      F.col("inactive").alias("inactive_clients"), safe_ratio("covered", "active_clients").alias("coverage"))

@@ -19,6 +19,7 @@ from client_marts.plans import marts
 REVENUE_COLUMNS = ["client_id", "account_id", "reporting_date", "product_id", "revenue", "loaded_at"]
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 15, tzinfo=dt.timezone.utc)
 DEFAULT_LAG_DAYS = 45
+EARLIER_RUN, LATER_RUN = (dt.datetime(2024, month, 15, tzinfo=dt.timezone.utc) for month in (6, 7))
 
 
 # --------------------------------------------------------------------------- products
@@ -117,10 +118,14 @@ def late_revenue_rows(client_revenue: DataFrame, lag_days: int = DEFAULT_LAG_DAY
                 F.sum(F.when(late, F.col("revenue"))).cast(TOTAL_TYPE).alias("late_revenue")))
 
 
+def as_utc(moment: dt.datetime) -> dt.datetime:
+    """``moment`` with a time zone: UTC when it has none."""
+    return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+
+
 def loaded_by(client_revenue: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Rows loaded at or before ``cutoff`` (UTC when naive)."""
-    cutoff = cutoff if cutoff.tzinfo else cutoff.replace(tzinfo=dt.timezone.utc)
-    return client_revenue.where(F.col("loaded_at") <= F.lit(cutoff))
+    return client_revenue.where(F.col("loaded_at") <= F.lit(as_utc(cutoff)))
 
 
 def revenue_as_of(client_revenue: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -133,6 +138,29 @@ def growth_flags_as_of(client_revenue: DataFrame, cutoff: dt.datetime = DEFAULT_
     return marts.growth_flags(loaded_by(client_revenue, cutoff))
 
 
+def revenue_run_reconciliation(client_revenue: DataFrame, earlier: dt.datetime = EARLIER_RUN,
+                               later: dt.datetime = LATER_RUN) -> DataFrame:
+    """Why each month's revenue differs between two runs, with one cause for every row that only the later knows.
+
+    ``repeated``: a copy of a row that is already counted.  ``restated``: the earlier run knew revenue of the
+    same account and month.  ``new``: everything else.  Null revenue is 0, and the causes add up exactly.  Identical rows
+    are counted first and account-months next, so no step gathers the rows of a month or an account.
+    """
+    known = F.coalesce(F.col("loaded_at") <= F.lit(as_utc(earlier)), F.lit(False))
+    amount = F.coalesce("revenue", F.lit(0))
+    copies = loaded_by(client_revenue, later).groupBy(*REVENUE_COLUMNS).agg(F.count("*").alias("copies"))
+    sums = copies.groupBy("account_id", "reporting_date").agg(
+        F.max(known).alias("was_known"),
+        F.sum(F.when(known, amount * F.col("copies")).otherwise(0)).alias("earlier"),
+        F.sum(F.when(known, 0).otherwise(amount)).alias("first"),
+        F.sum(F.when(known, 0).otherwise(amount * (F.col("copies") - 1))).alias("repeated"))
+    total = lambda value, name: F.sum(value).cast(TOTAL_TYPE).alias(name)
+    return sums.groupBy("reporting_date").agg(
+        total(F.col("earlier"), "revenue_earlier"), total(F.col("earlier") + F.col("first") + F.col("repeated"), "revenue_later"),
+        total(F.when(F.col("was_known"), 0).otherwise(F.col("first")), "new_revenue"),
+        total(F.when(F.col("was_known"), F.col("first")).otherwise(0), "restated_revenue"), total(F.col("repeated"), "repeated_revenue"))
+
+
 QUALITY_CHECKS = ["null_client_id", "null_reporting_date", "not_month_start", "null_product_id",
                   "unknown_product", "null_revenue", "negative_revenue", "repeated_row"]
 

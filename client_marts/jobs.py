@@ -515,8 +515,8 @@ def revenue_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily loads of the revenue feed into the stored totals."""
     target, _ = _job_dirs(spark, "period_totals_upsert", data_dir)
-    table = incremental.totals_table(spark, target)
-    incremental.merge_revenue_loads(table, read_input(spark, data_dir, "client_revenue"))
+    table = incremental.RevenueTotals(spark, target)
+    table.merge(read_input(spark, data_dir, "client_revenue"))
     return table.read()
 
 

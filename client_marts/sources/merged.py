@@ -1,82 +1,84 @@
-"""Tables kept current by merging rows into a new version.
+"""Tables kept current by merging rows into the parts of the table that they touch.
 
-Each merge writes a complete new version of the table next to the old one and
-then adds its number to a list of finished versions.  Readers use the newest
-version on the list, so a run stopped before that leaves the old version
-current, and the rerun overwrites the half-written one.
+A table is stored in parts, such as one for each month.  A merge writes new versions of the parts that its
+rows belong to and then switches all of them at once (``sources.sinks.ReleaseStore``): other parts keep
+their files, a merge that was stopped has no effect, and whoever reads the old version is not disturbed.
 
-No rows are skipped because something like them was merged before: every merge
-rule gives the same table when rows are applied again, so repeating a delivery
-is harmless and a late part of it is never lost.
+No rows are skipped because something like them was merged before: every merge rule here gives the same
+table when rows are applied again, so repeating a delivery is harmless and a late part of it is never lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from client_marts.sources.sinks import Release, ReleaseStore
+
+#: Parts of a table that is divided by a hash of its key.
+BUCKETS = 64
+
+
+def month_part(date: str) -> Column:
+    """The part of a row by its calendar month; rows without a date share one."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
+
+
+def bucket_part(key: str) -> Column:
+    """The part of a row by a hash of its key."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("string")
+
 
 class MergedTable:
-    """A versioned table under ``root`` built by ``combine(stored, new_rows)``.
+    """The table ``name`` of ``store``, built by ``combine(stored, new_rows)`` for every part that rows touch.
 
-    ``present`` turns the stored rows into those that readers see.
+    ``part`` must put all rows that a merge compares into the same part.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 combine: Callable[[DataFrame, DataFrame], DataFrame],
-                 present: Callable[[DataFrame], DataFrame] = lambda stored: stored):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, store: ReleaseStore, name: str, schema: T.StructType, part: Column,
+                 combine: Callable[[DataFrame, DataFrame], DataFrame]):
+        self.store = store
+        self.name = name
         self.schema = schema
+        self.part = part
         self.combine = combine
-        self.present = present
 
-    @property
-    def versions_path(self) -> str:
-        return f"{self.root}/versions"
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/version={version:08d}"
-
-    def current_version(self) -> int:
-        """The newest finished version; 0 before the first merge."""
+    def parts(self) -> dict[str, str]:
+        """Where the current version of every part lies."""
+        start = f"{self.name}/"
+        return {name.removeprefix(start): path for name, path in self.store.paths().items() if name.startswith(start)}
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all parts or of some."""
+        held = self.parts()
+        paths = list(held.values()) if parts is None else [held[part] for part in parts if part in held]
+        if not paths:
+            return self.store.spark.createDataFrame([], self.schema)
+        return self.store.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` belong to."""
+        return [row[0] for row in rows.select(self.part).distinct().collect()]
+
+    def merge(self, rows: DataFrame, release: Release | None = None) -> None:
+        """Merge ``rows``; with a ``release`` the change takes effect when that is published."""
+        own = release or self.store.draft()
+        rows.persist()  # rows may come from a micro-batch, which must run once
         try:
-            versions = self.spark.read.schema("version int").parquet(self.versions_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return 0
-        return versions.agg(F.max("version")).first()[0] or 0
-
-    def stored(self) -> DataFrame:
-        version = self.current_version()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
-
-    def read(self) -> DataFrame:
-        return self.present(self.stored())
-
-    def merge(self, rows: DataFrame) -> int:
-        """Merge ``rows`` and return the number of the new version."""
-        version = self.current_version() + 1
-        merged = self.combine(self.stored(), rows)
-        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(version))
-        self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").parquet(self.versions_path)
-        return version
-
-
-def replace_groups(group: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: the new rows replace all stored rows of the groups they belong to (null is a group)."""
-    def combine(current: DataFrame, rows: DataFrame) -> DataFrame:
-        changed = rows.select(F.col(group).alias("_changed")).distinct()
-        kept = current.join(changed, F.col(group).eqNullSafe(F.col("_changed")), "left_anti")
-        return kept.unionByName(rows.select(*current.columns))
-    return combine
+            touched = self.touched(rows)
+            if not touched:
+                return
+            merged = self.combine(self.read(touched), rows).select(*self.schema.fieldNames())
+            folder = f"{own.folder}/{self.name}"
+            merged.withColumn("_part", self.part).hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
+        finally:
+            rows.unpersist()
+        own.paths.update({f"{self.name}/{part}": f"{folder}/_part={part}" for part in touched})
+        if release is None:
+            own.publish()
 
 
 def latest_by_key(keys: Sequence[str], order: Sequence[str], columns: Sequence[str]

@@ -23,18 +23,19 @@ class Release:
     def __init__(self, store: ReleaseStore):
         self.store = store
         self.folder = f"{store.root}/{uuid.uuid4().hex}"
-        self.names: list[str] = []
+        self.paths: dict[str, str] = {}
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a table and return what was stored; others see it once the release is published."""
-        df.write.parquet(f"{self.folder}/{name}")
-        self.names.append(name)
-        return self.store.spark.read.parquet(f"{self.folder}/{name}")
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        self.paths[name] = path
+        return self.store.spark.read.parquet(path)
 
     def publish(self) -> None:
         """Point the names of all tables written so far to them, in one step."""
         number = (self.store.releases().agg(F.max("number")).first()[0] or 0) + 1
-        rows = [(number, name, f"{self.folder}/{name}") for name in self.names]
+        rows = [(number, name, path) for name, path in self.paths.items()]
         self.store.spark.createDataFrame(rows, ReleaseStore.ENTRY).coalesce(1).write.mode("append").parquet(self.store.manifest)
 
 

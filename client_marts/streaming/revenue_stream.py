@@ -6,9 +6,9 @@ the totals of old months and no row is dropped for lateness (there is no
 watermark).  Every micro-batch emits only the keys it changed (update mode);
 ``foreachBatch`` merges them into a published table that keeps one row per key
 (``sources.merged.MergedTable``): the batch's rows replace the stored rows of
-the same keys in a new version.  A batch replayed after a restart gives the
-same table, and so does a run with new progress over an old table.  The work per
-batch is bounded by the table's size, not by the stream's history.  Progress
+the same keys, and only the reporting months they belong to are rewritten.  A
+batch replayed after a restart gives the same table, and so does a run with new
+progress over an old table.  Progress
 and state live in the checkpoint folder, so a restarted query counts every row
 exactly once.
 """
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from client_marts.operators.windows import TOTAL_TYPE
 from client_marts.plans import marts
 from client_marts.plans.revenue import is_late
-from client_marts.sources.merged import MergedTable, replace_by_key
+from client_marts.sources.merged import MergedTable, month_part, replace_by_key
 from client_marts.sources.schema import conform, schema_of
+from client_marts.sources.sinks import ReleaseStore
 
 TOTALS_KEYS = ["client_id", "reporting_date"]
 
@@ -56,7 +56,7 @@ def streaming_late_rows(stream: DataFrame, lag_days: int = 45) -> DataFrame:
 
 def published_table(spark: SparkSession, target: str, aggregate: DataFrame, keys: Sequence[str]) -> MergedTable:
     """The table holding the current value of every key of ``aggregate``."""
-    return MergedTable(spark, target, aggregate.schema, replace_by_key(keys))
+    return MergedTable(ReleaseStore(spark, target), "rows", aggregate.schema, month_part("reporting_date"), replace_by_key(keys))
 
 
 def start_publishing(aggregate: DataFrame, table: MergedTable, checkpoint: str,
@@ -109,13 +109,10 @@ def growth_flags_stream(spark: SparkSession, directory: str, file_pattern: str,
     """
     aggregate = streaming_period_totals(read_revenue_stream(spark, directory, file_pattern, max_files_per_trigger))
     totals = published_table(spark, f"{target}/totals", aggregate, TOTALS_KEYS)
-    flags_path = f"{target}/flags"
+    flags = ReleaseStore(spark, f"{target}/flags")
 
     def refresh(_batch: DataFrame, _epoch_id: int) -> None:
-        flags_from_totals(totals.read()).write.mode("overwrite").parquet(flags_path)
+        flags.replace("growth_flags", flags_from_totals(totals.read()))
 
     start_publishing(aggregate, totals, checkpoint, after_batch=refresh).awaitTermination()
-    try:
-        return spark.read.parquet(flags_path)
-    except AnalysisException:
-        return flags_from_totals(totals.read())
+    return flags.read("growth_flags") if flags.paths() else flags_from_totals(totals.read())

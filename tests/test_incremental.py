@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import random
+import datetime as dt
 import tempfile
 
 import pyspark.sql.functions as F
 import pytest
 
 from client_marts.plans import address, incremental, marts
+from client_marts.sources.sinks import Release
+from tests.helpers import loaded, money, table
 from tests.oracle import assert_same_rows
 
 
@@ -17,85 +19,86 @@ def feed(spark, odd_dir):
     return spark.read.parquet(f"{odd_dir}/client_revenue.parquet")
 
 
-def _day_groups(feed, parts: int, seed: int):
-    days = sorted(r[0] for r in incremental.with_load_day(feed).select("load_day").distinct().collect())
-    random.Random(seed).shuffle(days)
-    return [days[i::parts] for i in range(parts)]
+def _parts(feed, parts: int, seed: int):
+    """The feed cut by load day, in random order."""
+    number = F.pmod(F.xxhash64(F.lit(seed), F.to_date("loaded_at")), F.lit(parts))
+    return [feed.where(number == k) for k in range(parts)]
 
 
 def test_totals_merge_in_any_order_with_repeats(spark, feed, scratch):
-    table = incremental.totals_table(spark, tempfile.mkdtemp(dir=scratch))
-    tagged = incremental.with_load_day(feed)
-    groups = _day_groups(feed, 4, seed=3)
-    for group in [groups[2], groups[0], groups[2], groups[3], groups[1], groups[0]]:
-        rows = tagged.where(F.col("load_day").isin(group)).drop("load_day")
-        incremental.merge_revenue_loads(table, rows)
-    assert_same_rows(table.read(), marts.client_period_totals(feed).toPandas())
-    incremental.merge_revenue_loads(table, feed)
-    assert_same_rows(table.read(), marts.client_period_totals(feed).toPandas())
-
-
-def test_resume_after_stop_before_the_version_is_listed(spark, feed, scratch):
-    root = tempfile.mkdtemp(dir=scratch)
-    table = incremental.totals_table(spark, root)
-    tagged = incremental.with_load_day(feed)
-    first, rest = _day_groups(feed, 2, seed=5)
-    incremental.merge_revenue_loads(table, tagged.where(F.col("load_day").isin(first)).drop("load_day"))
-    # A stop after the new version was written but before it was listed: the
-    # version is not current and is overwritten.
-    table.stored().limit(3).write.mode("overwrite").parquet(table.version_path(table.current_version() + 1))
-    incremental.merge_revenue_loads(table, feed)
-    assert_same_rows(table.read(), marts.client_period_totals(feed).toPandas())
+    totals = incremental.RevenueTotals(spark, tempfile.mkdtemp(dir=scratch))
+    parts = _parts(feed, 3, seed=3)
+    sizes = [part.count() for part in parts]
+    assert [totals.merge(parts[k]) for k in (2, 0, 2, 1)] == [sizes[2], sizes[0], 0, sizes[1]]
+    assert_same_rows(totals.read(), marts.client_period_totals(feed).toPandas())
+    assert totals.merge(feed) == 0
+
+
+def test_a_stopped_merge_is_done_again(spark, feed, scratch, monkeypatch):
+    totals = incremental.RevenueTotals(spark, tempfile.mkdtemp(dir=scratch))
+    first, rest = _parts(feed, 2, seed=5)
+    totals.merge(first)
+    with monkeypatch.context() as patch:
+        patch.setattr(Release, "publish", lambda release: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            totals.merge(rest)
+    assert_same_rows(totals.read(), marts.client_period_totals(first).toPandas())
+    totals.merge(feed)
+    assert_same_rows(totals.read(), marts.client_period_totals(feed).toPandas())
 
 
 def test_latest_score_merge_never_goes_back(spark, odd_dir, scratch):
     scores = spark.read.parquet(f"{odd_dir}/scores.parquet")
-    table = incremental.scores_table(spark, tempfile.mkdtemp(dir=scratch))
+    stored = incremental.scores_table(spark, tempfile.mkdtemp(dir=scratch))
     months = sorted(r[0] for r in scores.select("reporting_date").distinct().collect())
     for m in reversed(months):
-        incremental.merge_score_loads(table, scores.where(F.col("reporting_date") == m))
+        incremental.merge_score_loads(stored, scores.where(F.col("reporting_date") == m))
     best = scores.groupBy("client_id", "sample_id", "model_id").agg(
         F.max(F.struct("reporting_date", "score", "flag")).alias("b"))
     expected = best.select("client_id", "sample_id", "model_id", "b.reporting_date", "b.score", "b.flag")
-    assert_same_rows(table.read(), expected.toPandas())
+    assert_same_rows(stored.read(), expected.toPandas())
 
 
 def test_address_merge_matches_latest(spark, odd_dir, scratch):
     rows = spark.read.parquet(f"{odd_dir}/client_address.parquet")
-    table = incremental.address_table(spark, tempfile.mkdtemp(dir=scratch))
+    stored = incremental.address_table(spark, tempfile.mkdtemp(dir=scratch))
     days = F.to_date(F.from_utc_timestamp("updated_at", "UTC"))
     later = rows.where(days >= F.lit("2023-01-01"))
-    incremental.merge_address_loads(table, later)
-    incremental.merge_address_loads(table, rows)
-    got = table.read().select(*address.ADDRESS_COLUMNS)
+    incremental.merge_address_loads(stored, later)
+    incremental.merge_address_loads(stored, rows)
+    got = stored.read().select(*address.ADDRESS_COLUMNS)
     assert_same_rows(got, address.client_address_latest(rows).toPandas())
 
 
-def test_rows_that_arrive_later_on_a_seen_day_are_merged(spark, scratch):
-    schema = "client_id long, reporting_date date, revenue decimal(18,2), loaded_at timestamp"
-    rows = [(1, "2024-01-01", "10.00", "2024-02-01 08:00:00"), (1, "2024-01-01", "7.00", "2024-02-01 17:00:00")]
-    day = spark.createDataFrame(rows, "a long, b string, c string, d string").selectExpr(
-        "a client_id", "date(b) reporting_date", "cast(c as decimal(18,2)) revenue", "timestamp(d) loaded_at").to(
-        spark.createDataFrame([], schema).schema)
-    table = incremental.totals_table(spark, tempfile.mkdtemp(dir=scratch))
-    for part in (day.where("hour(loaded_at) < 12"), day, day):
-        incremental.merge_revenue_loads(table, part)
-    assert [str(r.total_revenue) for r in table.read().collect()] == ["17.00"]
+@pytest.mark.parametrize("parts", [["am", "pm"], ["pm", "am"], ["am", "day"], ["pm", "day", "am"], ["day", "day"]])
+def test_a_load_day_may_arrive_in_parts(spark, scratch, parts):
+    day, later = dt.date(2024, 2, 1), dt.date(2024, 3, 1)
+    am, pm = ((1, 1, dt.date(2024, 1, 1), 1, money(v), loaded(day, hour)) for v, hour in ((5, 8), (7, 17)))
+    rows = {"am": [am, am], "pm": [pm], "day": [am, pm, am]}  # the morning's row counts twice
+    merged = incremental.RevenueTotals(spark, tempfile.mkdtemp(dir=scratch))
+    for part in parts:
+        merged.merge(table(spark, "client_revenue", rows[part]))
+    assert [r.total_revenue for r in merged.read().collect()] == [17]
+    before = merged.totals.parts()
+    merged.merge(table(spark, "client_revenue", [(1, 1, day, 1, None, loaded(later)), (None, 1, None, 1, money(3), loaded(later))]))
+    after = merged.totals.parts()
+    assert set(after) == {"2024-01", "2024-02", "none"} and after["2024-01"] == before["2024-01"]
+    assert {(r.client_id, r.total_revenue) for r in merged.read().collect()} == {(1, 17), (1, None), (None, 3)}
 
 
 def test_scores_of_another_model_for_a_seen_month_are_merged(spark, scratch):
     scores = spark.sql("select 5L client_id, date'2024-01-01' reporting_date, 1 sample_id, m model_id, 0.5D score, 0 flag "
                        "from values (1), (2) t(m)")
-    table = incremental.scores_table(spark, tempfile.mkdtemp(dir=scratch))
+    stored = incremental.scores_table(spark, tempfile.mkdtemp(dir=scratch))
     for model in (1, 2):
-        incremental.merge_score_loads(table, scores.where(F.col("model_id") == model))
-    assert {r.model_id for r in table.read().collect()} == {1, 2}
+        incremental.merge_score_loads(stored, scores.where(F.col("model_id") == model))
+    assert {r.model_id for r in stored.read().collect()} == {1, 2}
 
 
 def test_another_client_updated_on_a_seen_day_is_merged(spark, scratch):
     rows = spark.sql("select c client_id, 1 state_id, 2 zip_id, 'x' address_line, timestamp'2024-01-01 10:00:00' updated_at "
                      "from values (1L), (2L) t(c)")
-    table = incremental.address_table(spark, tempfile.mkdtemp(dir=scratch))
+    stored = incremental.address_table(spark, tempfile.mkdtemp(dir=scratch))
     for client in (1, 2):
-        incremental.merge_address_loads(table, rows.where(F.col("client_id") == client))
-    assert {r.client_id for r in table.read().collect()} == {1, 2}
+        incremental.merge_address_loads(stored, rows.where(F.col("client_id") == client))
+    assert {r.client_id for r in stored.read().collect()} == {1, 2}

@@ -2,14 +2,14 @@
 
 A payload is a series of rows: record, chunk number and bytes.  Writing and reading take one chunk at a
 time and carry the digest along, so no step holds a whole record.  Archives are written to the shared
-folder of the cluster through its file system; a written list of the files of successful tasks says
+folder of the cluster through its file system, each record compressed by itself; a written list of the files of successful tasks says
 which belong to the result.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -27,8 +27,8 @@ from client_marts.session import checkpointed, shared_dir
 CHUNK = 1 << 20
 #: Shorter payloads are always stored, even if another record has them.
 LEAST_REVISIT = 100
-#: Bytes after which a task begins another file.
-FILE_BYTES = 1 << 30
+#: Bytes after which a task begins another file, and how hard each record is compressed.
+FILE_BYTES, LEVEL = 1 << 30, 4
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CHUNKS = ("page_id long, record_type string, refers_to long, chunk int, data binary, "
@@ -77,7 +77,7 @@ def write_archives(pages: DataFrame, folder: str, chunk: int = CHUNK) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pyarrow.fs.FileSystem.from_uri(folder)
-        out, paths = None, []
+        out, record, paths = None, None, []
         for batch in batches:
             for row in batch.to_pylist():
                 if row["chunk"] == 0:
@@ -86,12 +86,14 @@ def write_archives(pages: DataFrame, folder: str, chunk: int = CHUNK) -> DataFra
                         out = None
                     if out is None:
                         files.create_dir(root, recursive=True)
-                        paths.append(f"{uuid.uuid4().hex}.warc")
-                        out = files.open_output_stream(f"{root}/{paths[-1]}")
-                    out.write(record_head(row))
-                out.write(row["data"])
+                        paths.append(f"{uuid.uuid4().hex}.warc.gz")
+                        out = files.open_output_stream(f"{root}/{paths[-1]}", compression=None)
+                    record = gzip.GzipFile(fileobj=out, mode="wb", compresslevel=LEVEL)
+                    record.write(record_head(row))
+                record.write(row["data"])
                 if row["last"]:
-                    out.write(b"\r\n\r\n")
+                    record.write(b"\r\n\r\n")
+                    record.close()
         if out is not None:
             out.close()
         yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{path}" for path in paths], pa.string())], ["path"])
@@ -149,7 +151,7 @@ def read_archives(archives: DataFrame, chunk: int = CHUNK) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path.as_py() for batch in batches for path in batch.column("path")):
             files, place = pyarrow.fs.FileSystem.from_uri(path)
-            with io.BufferedReader(files.open_input_file(place), 1 << 16) as file:
+            with files.open_input_file(place) as stored, gzip.GzipFile(fileobj=stored) as file:
                 rows, size = [], 0
                 for row in records(file, chunk):
                     rows.append(row)

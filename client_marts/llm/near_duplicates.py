@@ -31,7 +31,8 @@ SIGNATURE, ORDERS = 64, 12
 NEIGHBOURS, LEAST_DEPTH = 3, 2
 #: Estimated similarity may fall this far below the threshold: at 0.8, fewer than one link in ten million falls further.
 SLACK = 0.3
-BLOCK = 4096
+#: Shingles that are hashed at once, and columns of a matrix of shingles by sets.
+BLOCK, COLUMNS = 4096, 1024
 #: Signature values in a band, and shingles in a block of a region; each set counts as ``SET_WEIGHT`` more.
 BAND, REGION_BLOCK, SET_WEIGHT = 4, 500_000, 500
 #: Keys of a join that are sent to every executor at most.
@@ -146,16 +147,16 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, similarity: float)
     joined = (pairs.join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for one, other in zip(batch["text_a"], batch["text_b"]):
-                one, other = shingle_set(one, width), shingle_set(other, width)
+            for one, other in zip(batch.column("text_a"), batch.column("text_b")):
+                one, other = shingle_set(one.as_py(), width), shingle_set(other.as_py(), width)
                 common = len(np.intersect1d(one, other, assume_unique=True))
                 keep.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield batch.loc[np.array(keep, bool), ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return joined.mapInPandas(run, "a long, b long")
+    return joined.mapInArrow(run, "a long, b long")
 
 
 def bands() -> list[list[int]]:
@@ -203,9 +204,9 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(shared.sum()), BLOCK):
-        part = slice(*np.searchsorted(column, [start, start + BLOCK]))
-        present = np.zeros((len(sets), min(BLOCK, int(shared.sum()) - start)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        present = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - start)), np.float32)
         present[row[part], column[part] - start] = 1
         common += present @ present.T
     return common
@@ -224,11 +225,12 @@ def region_links(sets: DataFrame, docs: DataFrame, width: int, similarity: float
         component = cell["component"].to_numpy()
         shingles = [shingle_set(text.as_py(), width) for text in cell["text"]]
         size, common = np.array([len(s) for s in shingles]), common_shingles(shingles)
-        alike = 100.0 * common >= percent * (size[:, None] + size - common.astype(np.float64))
-        np.fill_diagonal(alike, True)
+        del shingles
+        # Row by row, as several matrices of a cell would fill an executor's memory.
+        alike = [np.flatnonzero((100 + percent) * row.astype(np.float64) >= percent * (n + size)) for n, row in zip(size, common)]
         least, previous = np.arange(len(size)), None
         while previous is None or (least != previous).any():
-            previous, least = least, np.where(alike, least, len(size)).min(axis=1)
+            previous, least = least, np.array([least[some].min(initial=k) for k, some in enumerate(alike)])
         a, b = component, component[least]
         return pa.table({"a": a[a != b], "b": b[a != b]})
 

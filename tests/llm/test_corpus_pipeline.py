@@ -22,6 +22,14 @@ def test_stages_drop_what_they_should(spark, scratch):
     assert all(passage not in cut[k] and cut[k].startswith(texts[k][:500]) for k in (22, 23, 24))
 
 
+def test_a_shared_passage_of_fifty_words_is_cut(spark, scratch):
+    passage = prose(73, 55)
+    assert 256 <= len(passage) < 320
+    docs = table(spark, [f"{prose(90 + k, 200)} {passage} {prose(95 + k, 200)}" for k in range(2)] + [prose(99, 300)])
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, scratch).collect()}
+    assert [passage[20:-20] in cut[k] for k in range(2)] == [False, False] and [len(cut[k]) > 1500 for k in range(3)] == [True] * 3
+
+
 def test_stages_take_odd_rows(spark, scratch):
     docs = table(spark, [*odd_texts(), "again", "again"], [*range(len(odd_texts())), 50, 50])
     folder = os.path.join(scratch, "odd-corpus")

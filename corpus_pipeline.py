@@ -17,6 +17,10 @@ from client_marts.llm.tables import held_out, read_table
 from client_marts.session import shared_dir
 
 
+#: Bytes of a passage that is cut when it occurs more than once: some fifty short words.
+PASSAGE = 256
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a determinable language, and fill in missing language codes.
 
@@ -39,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long passages that occur more than once; characters cut in half go as well."""
-    cut = repeats.without_repeats(docs)
+    cut = repeats.without_repeats(docs, PASSAGE)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     changed = cut.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
     return changed.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType))

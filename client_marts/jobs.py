@@ -309,6 +309,11 @@ def forecast_clv_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return clv.forecast_clv_by_cohort(read_input(spark, data_dir, "clv_projection"))
 
 
+def clv_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total CLV from month to month, split into what moved it."""
+    return clv.clv_change_drivers(read_input(spark, data_dir, "clv_drivers"))
+
+
 def clv_change_12m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's CLV and cohort change over the year to the last actual month."""
     return clv.clv_change_12m(read_input(spark, data_dir, "clv_projection"))
@@ -353,6 +358,11 @@ def segmentation_run_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segmentation_run_crosstab(read_input(spark, data_dir, "segmentation"))
 
 
+def segment_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean activity and leading habit of every behavioural cluster."""
+    return segments.segment_dictionary(*_read(spark, data_dir, "segmentation", "client_activity"))
+
+
 def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and share per business segment."""
     rev, business = _read(spark, data_dir, "client_revenue", "business_segment")

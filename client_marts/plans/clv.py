@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from client_marts.functions.expressions import exact_mean, month_number, safe_ratio
+from client_marts.functions.expressions import exact_mean, month_number, months_of_margin, safe_ratio
 from client_marts.operators.periods import (
     at_anchor, last_actual_date, revenue_date, split_observations)
 from client_marts.operators.relational import period_totals
@@ -79,6 +79,29 @@ def revenue_by_cohort_month(clv: DataFrame, client_revenue: DataFrame) -> DataFr
         F.sum("total_revenue").cast(TOTAL_TYPE).alias("revenue"))
 
 
+def clv_change_drivers(clv_drivers: DataFrame) -> DataFrame:
+    """Why total CLV moved from each date to the next: clients gained or lost, margin or retention.
+
+    A client without a margin or a rate at a date counts as absent then.  For clients that are there at both,
+    the change splits exactly: the margin's change at the mean worth of retention, and the other way round.
+    """
+    dates = clv_drivers.select("reporting_date").where("reporting_date is not null").distinct()
+    dates = dates.withColumn("number", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("reporting_date")))  # a calendar
+    known = (clv_drivers.where("monthly_margin is not null and retention_rate is not null").distinct().join(dates, "reporting_date")
+             .select("client_id", "number", F.struct(F.col("monthly_margin").cast("double").alias("m"), months_of_margin("retention_rate").alias("a")).alias("worth")))
+    # Every value closes its own date and opens the next.
+    sides = known.select("client_id", "number", F.lit(None).cast(known.schema["worth"].dataType).alias("before"), F.col("worth").alias("now")).unionByName(
+        known.select("client_id", (F.col("number") + 1).alias("number"), F.col("worth").alias("before"), F.lit(None).cast(known.schema["worth"].dataType).alias("now")))
+    both = sides.groupBy("client_id", "number").agg(F.max("before").alias("before"), F.max("now").alias("now"))
+    m0, a0, m1, a1 = (F.col(c) for c in ("before.m", "before.a", "now.m", "now.a"))
+    kept = m0.isNotNull() & m1.isNotNull()
+    effects = {"opening_clv": m0 * a0, "gained_clv": F.when(m0.isNull(), m1 * a1), "lost_clv": F.when(m1.isNull(), -m0 * a0),
+               "margin_effect": F.when(kept, (m1 - m0) * (a0 + a1) / 2), "retention_effect": F.when(kept, (a1 - a0) * (m0 + m1) / 2),
+               "closing_clv": m1 * a1}
+    sums = both.groupBy("number").agg(*[F.sum(value).alias(name) for name, value in effects.items()])
+    return (dates.where("number > 1").join(sums, "number", "left").na.fill(0.0, list(effects)).select("reporting_date", *effects))
+
+
 # --------------------------------------------------------------------------- cohort dynamics
 
 def _pooled_matrix(transition_matrix: DataFrame) -> DataFrame:

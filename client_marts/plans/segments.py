@@ -72,6 +72,31 @@ def adjusted_rand_index(assigned: DataFrame, run_a: int, run_b: int) -> DataFram
     return row.select("client_dates", F.try_divide(F.col("both") - chance, (F.col("a") + F.col("b")) / 2 - chance).alias("agreement"))
 
 
+HABITS = ["app_logins", "branch_visits", "card_payments", "cash_withdrawals", "transfers"]
+
+
+def segment_dictionary(segmentation: DataFrame, client_activity: DataFrame) -> DataFrame:
+    """What each behavioural cluster of each run stands for: its size and what its clients do in a month.
+
+    ``leading_activity`` is the habit whose mean exceeds that of the whole run the most, as a multiple;
+    ties go to the first name, and it is null for clusters that exceed the run in nothing.
+    """
+    measures = {**{name: name for name in HABITS}, "complaints": "complaints", "balance": "average_balance"}
+    keys = ["client_id", "reporting_date"]
+    months = segmentation.where(F.col("cluster_id").isNotNull()).select("seg_id", "cluster_id", *keys).distinct()
+    sums = months.join(client_activity.select(*keys, *measures.values()).distinct(), keys, "left").groupBy("seg_id", "cluster_id").agg(
+        F.count_distinct(*keys).alias("client_months"),
+        *[f(column).alias(f"{kind}_{name}") for name, column in measures.items() for kind, f in (("sum", F.sum), ("n", F.count))])
+    run = Window.partitionBy("seg_id")  # one row for each cluster
+    mean = lambda name: safe_ratio(f"sum_{name}", f"n_{name}")
+    of_run = lambda name: safe_ratio(F.sum(f"sum_{name}").over(run), F.sum(f"n_{name}").over(run))
+    multiples = F.array(*[F.struct((-F.try_divide(F.round(mean(name), 12), F.round(of_run(name), 12))).alias("multiple"), F.lit(name).alias("name")) for name in HABITS])
+    rated = sums.withColumn("multiples", multiples).withColumn("leading", F.array_min(F.filter("multiples", lambda x: x["multiple"] < -1)))
+    order = ["app_logins", "card_payments", "transfers", "cash_withdrawals", "branch_visits", "complaints", "balance"]
+    return rated.select("seg_id", "cluster_id", "client_months", safe_ratio("client_months", F.sum("client_months").over(run)).alias("share"),
+                        *[mean(name).alias(f"avg_{name}") for name in order], F.col("leading.name").alias("leading_activity"))
+
+
 def segment_revenue_share(client_revenue: DataFrame, business_segment: DataFrame) -> DataFrame:
     """Monthly revenue per business segment and its share of the month's revenue."""
     totals = period_totals(client_revenue.where(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from client_marts.plans import churn, revenue
+from decimal import Decimal
+
+from client_marts.plans import churn, clv, revenue, segments
+from tests.helpers import money, month, table
 
 
 def feed(spark, *rows):
@@ -47,3 +50,19 @@ def test_load_time_cutoff_reaches_the_scan(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/client_revenue.parquet")
     plan = revenue.revenue_as_of(rows)._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(loaded_at" in plan
+
+
+def test_drivers_explain_the_whole_change_of_clv(spark):
+    """Client 1 stays, 2 leaves, 3 joins and 4 has no rate at first; retention 0 is worth one month's margin."""
+    rows = [(1, 0, "10", "0"), (2, 0, "5", "0"), (4, 0, "9", None), (1, 2, "12", "0"), (3, 2, "7", "0"), (4, 2, "1", "0"), (1, 2, "12", "0")]
+    drivers = table(spark, "clv_drivers", [(c, month(m), Decimal(margin), rate and Decimal(rate)) for c, m, margin, rate in rows])
+    found = clv.clv_change_drivers(drivers).collect()
+    assert [tuple(r) for r in found] == [(month(2), 15.0, 8.0, -5.0, 2.0, 0.0, 20.0)]
+
+
+def test_a_cluster_leads_in_what_it_does_most_above_the_run(spark):
+    seg = table(spark, "segmentation", [(c, month(0), 1, c % 2) for c in range(4)] + [(9, month(0), 1, None), (0, month(0), 1, 0)])
+    acts = table(spark, "client_activity", [(c, month(0), 10 if c % 2 else 2, 4, 4, 0, None, 1, money(8)) for c in range(3)])
+    found = {r.cluster_id: r for r in segments.segment_dictionary(seg, acts).collect()}
+    assert (found[0].client_months, found[0].share, found[0].avg_app_logins, found[0].leading_activity) == (2, 0.5, 2.0, None)
+    assert (found[1].client_months, found[1].avg_app_logins, found[1].avg_branch_visits, found[1].leading_activity) == (2, 10.0, None, "app_logins")

@@ -578,9 +578,8 @@ def churn_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain the churn model from revenue and segment history; score every labelled client-month."""
-    rev, business, scores = _read(spark, data_dir, "client_revenue", "business_segment", "scores")
-    return models.churn_model_train(rev, business, scores)
+    """Retrain the churn model from revenue, segments and activity; score every labelled client-month."""
+    return models.churn_model_train(*_read(spark, data_dir, "client_revenue", "business_segment", "scores", "client_activity"))
 
 
 def behavioral_clustering(spark: SparkSession, data_dir: str) -> DataFrame:

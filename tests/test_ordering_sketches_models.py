@@ -165,7 +165,7 @@ def test_retrained_churn_model_holdout(spark, medium_dir):
     held = scored.where("holdout AND flag IN (0, 1)")
     auc = churn.churn_model_auc(held.select(
         "client_id", "reporting_date", F.lit(1).alias("sample_id"), "model_id", "score", "flag")).first()
-    assert held.count() > 0 and auc.auc is not None and 0.0 <= auc.auc <= 1.0
+    assert auc.positives >= 20 and auc.auc > 0.75  # 0.5 is chance
     assert scored.where("score < 0 OR score > 1").count() == 0
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from client_marts.llm import linear_svm
-from client_marts.llm.tables import held_out, read_table
+from client_marts.llm.tables import held_out, read_table, sampled
 
 #: Families of languages by code; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -97,16 +97,17 @@ def fit(rows: np.ndarray, langs: list[str]) -> LanguageModel:
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel | None:
-    """Fit on about ``rows`` rows of ``labelled`` (text, lang), chosen by a hash of their text.
+    """Fit on about ``rows`` rows of ``labelled`` (doc_id, text, lang), chosen by a hash of id and text.
 
-    Rows without a text or language teach nothing.  None if no row is left.
+    So of many copies of a text as few are taken as of other rows, and a repeated row counts once.  Rows
+    without a text or language teach nothing.  None if no row is left.
     """
-    labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
+    labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     counts = dict(labelled.groupBy("lang").count().collect())
     if not counts:
         return None
     rates = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows / len(counts) / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * rates[F.col("lang")])
+    chosen = labelled.where(sampled(rates[F.col("lang")], "doc_id", "text")).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

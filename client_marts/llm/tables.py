@@ -22,6 +22,14 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())))
 
 
+def sampled(share: Column | float, *columns: str) -> Column:
+    """Whether a row is in a sample of about ``share`` of all rows, decided by a hash of ``columns``.
+
+    The whole range of the hash is used, so a share may be as small as one row in 10^15.
+    """
+    return F.xxhash64(*columns) / F.lit(2.0**64) + 0.5 <= share
+
+
 def held_out(row_id: Column) -> Column:
     """Whether a row is kept from training: decided by its id alone. A null id is trainable."""
     remainder = F.crc32(row_id.cast("string").cast("binary")) % ID_CLASSES

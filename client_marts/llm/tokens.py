@@ -39,29 +39,32 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
-def _ends(text: str, start: int, low: int, high: int) -> Iterator[int]:
-    """Where pre-tokens end between ``low`` and ``high``, reading from ``start``."""
-    for match in _SPLIT.finditer(text, start):
+def _ends(text: str, start: int, high: int) -> Iterator[int]:
+    """Where pre-tokens end up to ``high``, reading from ``start``."""
+    # No pre-token depends on more than two characters after its end, so longer ones aren't read to theirs.
+    for match in _SPLIT.finditer(text, start, high + 3):
         if match.end() > high:
             return
-        if match.end() >= low:
-            yield match.end()
+        yield match.end()
 
 
 def pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> Iterator[str]:
     """Cut ``text`` where pre-tokens end, so that the pieces' tokens joined are the text's tokens.
 
     A cut needs a boundary on which the chunk before and the chunk after agree.  White space looks
-    ahead, so no piece ends with it.  Without such a place in an overlap the piece runs on.
+    ahead, so no piece ends with it.  Without such a place in an overlap the piece runs on, and so does the
+    reading before it: a text without a boundary takes time in proportion to its length.
     """
-    start = 0
+    start = end = 0
+    before = (match.end() for match in _SPLIT.finditer(text))
     for border in range(chunk, len(text) - overlap, chunk):
-        after = set(_ends(text, border, border + 1, border + overlap))
-        for end in _ends(text, start, border + 1, border + overlap):
+        after = set(_ends(text, border, border + overlap))
+        while end <= border + overlap:
             if end in after and not text[end - 1].isspace():
                 yield text[start:end]
                 start = end
                 break
+            end = next(before)
     yield text[start:]
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from client_marts.llm.tables import held_out, read_table
+from client_marts.llm.tables import held_out, read_table, sampled
 
 #: Labelled rows that are learned from, about, and terms that the machine keeps of them.
 TRAINING_ROWS, TERMS = 12_000, 512
@@ -106,7 +106,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Fact
     """
     labels = labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null")
     share = min(1.0, rows / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    chosen = labels.where(sampled(share, "doc_id")).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

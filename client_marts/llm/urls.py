@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier
@@ -10,11 +11,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from client_marts.llm.tables import ASCII_UPPER, read_table
+from client_marts.llm.tables import ASCII_UPPER, read_table, sampled
+from client_marts.session import shared_dir
 
 #: (verdict, host, path): the longest rule that fits a URL decides.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
-#: Words of a host name that label a URL as unwanted for training.
+#: Words of a host name that label a URL as unwanted where no labels are given.
 UNWANTED = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam")
 #: URLs that the trees are learned from, about.
 TRAINING_ROWS = 20_000
@@ -61,26 +63,34 @@ def lexical(urls: DataFrame) -> DataFrame:
         "parameters": F.length(F.regexp_replace(url, "[^=]", "")), "suffix_length": F.length(suffix)})
 
 
-def judged(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, rows: int = TRAINING_ROWS) -> DataFrame:
+def judged(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, rows: int = TRAINING_ROWS,
+           unwanted: Column | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict) per row of ``urls`` (page_id, url).
 
-    The trees learn from about ``rows`` URLs, chosen by a hash, of which those with an ``UNWANTED`` word
-    in their host are labelled as unwanted.  They see lexical features only, so they also find hosts with
-    other words.  If the sample has but one label, that is the verdict wherever no rule fits; an empty
-    table gives an empty table.
+    ``unwanted`` is the boolean label of each row of ``urls``; a row where it is null teaches nothing.
+    Without it, the URLs with an ``UNWANTED`` word in their host are labelled as unwanted.  That is a
+    stand-in: the trees then learn what such hosts look like, not what people reported.
+
+    The trees learn from about ``rows`` URLs, chosen by a hash; what share of a suffix is unwanted is
+    counted over all labelled rows.  They see lexical features only, so they also find hosts with other
+    words.  If there is but one label, that is the verdict wherever no rule fits; without any label, every
+    such URL is allowed.  An empty table gives an empty table.
     """
-    listed = lexical(ruled(urls.select("page_id", "url"), rules)).withColumn(
-        "label", F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, UNWANTED))).cast("double"))
-    share = min(1.0, rows / max(1, urls.count()))
-    sample = listed.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * share))
-    # At most one row for each sampled URL, so it can be sent to every executor.
-    suffixes = sample.groupBy("suffix").agg(((F.sum("label") + 0.5) / (F.count("*") + 1)).alias("suffix_share"),
-                                            F.count("*").alias("n"), F.sum("label").alias("blocked")).toArrow()
-    total, blocked = sum(suffixes["n"].to_pylist()), sum(suffixes["blocked"].to_pylist())
-    shares = urls.sparkSession.createDataFrame(
-        list(zip(suffixes["suffix"].to_pylist(), suffixes["suffix_share"].to_pylist())), "suffix string, suffix_share double")
+    given = F.lit(None) if unwanted is None else unwanted
+    listed = lexical(ruled(urls.select("page_id", "url", given.cast("double").alias("label")), rules))
+    if unwanted is None:
+        listed = listed.withColumn("label", F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, UNWANTED))).cast("double"))
+    labelled = listed.where("label is not null")
+    # Stored, so that Spark knows the size of the table and sends it to every executor only if it is small.
+    folder = shared_dir(urls.sparkSession, "url_suffixes", uuid.uuid4().hex)
+    labelled.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("blocked")).write.parquet(folder)
+    suffixes = urls.sparkSession.read.parquet(folder)
+    total, blocked = (x or 0 for x in suffixes.agg(F.sum("n"), F.sum("blocked")).first())
+    smoothed = lambda n, some: (some + 0.5) / (n + 1)
+    shares = suffixes.select("suffix", smoothed(F.col("n"), F.col("blocked")).alias("suffix_share"))
+    sample = labelled.where(sampled(min(1.0, rows / max(1, total)), "page_id", "url")).dropDuplicates(["page_id", "url"])
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    full = lambda df: vector.transform(df.join(F.broadcast(shares), "suffix", "left").fillna(0.5, ["suffix_share"]))
+    full = lambda df: vector.transform(df.join(shares, "suffix", "left").fillna(smoothed(total, blocked), ["suffix_share"]))
     if 0 < blocked < total:
         model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, minInstancesPerNode=LEAF_ROWS, seed=7).fit(full(sample).select("features", "label"))
         scored = model.transform(full(listed)).withColumn("chance", vector_to_array("probability")[1])

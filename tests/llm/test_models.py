@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from client_marts.llm import language, toxicity, urls
-from client_marts.llm.tables import read_table
+from client_marts.llm.tables import read_table, sampled
 
 from tests.llm.texts import odd_texts, prose, table
 
@@ -27,6 +27,12 @@ def test_languages_of_odd_texts(spark):
     assert language.train(docs.withColumn("lang", F.lit(None).cast("string"))) is None
 
 
+def test_samples_hold_their_share_whatever_repeats(spark):
+    copies = spark.range(40_000).selectExpr("id as doc_id", "'the same text' as text")
+    count = lambda share: copies.where(sampled(share, "doc_id", "text")).count()
+    assert count(1.0) == 40_000 and 300 < count(0.01) < 500 and count(1e-12) == 0
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     found = toxicity.document_toxicity(spark, folder).where("held_out")
@@ -73,3 +79,14 @@ def test_url_trees_find_unlisted_hosts(spark):
     pages = spark.createDataFrame(list(enumerate([*good, *bad, "http://lotto-win.example.com/en/9"])), "page_id long, url string")
     found = {r.page_id: r.verdict for r in urls.judged(pages).collect()}
     assert found[360] == "block" and [found[i] for i in range(300)] == ["allow"] * 300
+
+
+def test_url_trees_learn_given_labels(spark):
+    hosts = ["".join(prose(i, 3).split()) for i in range(300)]  # made-up hosts; long queries are labelled as unwanted
+    rows = [(i, f"http://{host}.example.com/en/" + ("?a=1&b=2&c=3" if i % 3 == 0 else ""), None if i % 10 == 9 else i % 3 == 0)
+            for i, host in enumerate(hosts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, label boolean")
+    found = {r.page_id: r.verdict for r in urls.judged(pages, unwanted=F.col("label")).collect()}
+    assert found == {i: "block" if i % 3 == 0 else "allow" for i in range(300)}
+    unlabelled = urls.judged(pages, unwanted=F.lit(None).cast("boolean"))
+    assert {r.verdict for r in unlabelled.collect()} == {"allow"}

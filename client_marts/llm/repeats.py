@@ -189,8 +189,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     for width in WIDTHS:
         listed = (partly.groupBy(F.col("text_key").alias("_key"))
                   .agg(F.collect_list(F.struct("start", "n", "lead")).alias("_runs")).join(one_copy, "_key"))
-        # All columns stay, so that this exchange of the texts also serves the caller's join.
-        parts = refined(docs.join(listed, "_key").where(F.col("doc_id").eqNullSafe(F.col("_one"))), width, length)
+        # All columns stay and _key is the only join key, so that this exchange of the texts also serves the
+        # caller's join.  No id is below _one, so this picks one copy; an equality would become a key.
+        parts = refined(docs.join(listed, "_key").where("doc_id <= _one or _one is null"), width, length)
         again, partly = _resolved(parts)
         whole = whole.unionByName(again)
     return (whole.select("text_key", F.struct("start", (F.col("start") + F.col("n") + length - 1).alias("end")).alias("span"))

@@ -36,13 +36,15 @@ class Release:
         """Point the names of all tables written so far to them, in one step."""
         number = (self.store.releases().agg(F.max("number")).first()[0] or 0) + 1
         rows = [(number, name, path) for name, path in self.paths.items()]
-        self.store.spark.createDataFrame(rows, ReleaseStore.ENTRY).coalesce(1).write.mode("append").parquet(self.store.manifest)
+        self.store.spark.createDataFrame(rows, ReleaseStore.ENTRY).coalesce(1).write.parquet(
+            f"{self.store.manifest}/{uuid.uuid4().hex}")
 
 
 class ReleaseStore:
     """Parquet tables under ``root``, found through a list of releases.
 
-    The list grows by one file for each release.  A run that stops before that file is complete leaves every
+    The list grows by one folder for each release, so that jobs which publish at the same time do not share
+    the folder in which Spark commits its files.  A run that stops before its entry is complete leaves every
     name as it was.  A release needs not hold all tables: the others keep their latest version.
     """
 
@@ -56,7 +58,7 @@ class ReleaseStore:
     def releases(self) -> DataFrame:
         """(number, name, path) of every table of every release."""
         try:
-            return self.spark.read.schema(self.ENTRY).parquet(self.manifest)
+            return self.spark.read.schema(self.ENTRY).option("recursiveFileLookup", True).parquet(self.manifest)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

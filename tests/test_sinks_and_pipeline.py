@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -72,6 +73,14 @@ def test_release_switches_all_its_tables_at_once(spark, scratch):
     assert before.first().n == 1  # what was read earlier is still there
 
 
+def test_jobs_that_publish_at_the_same_time(spark, scratch):
+    store = ReleaseStore(spark, tempfile.mkdtemp(dir=scratch))
+    names = [f"table_{n}" for n in range(24)]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda name: store.replace(name, spark.range(1)), names))
+    assert set(store.paths()) == set(names)
+
+
 def test_publish_marts_counts_and_rerun(spark, small_dir, scratch):
     inputs = read_inputs(spark, small_dir)
     store = ReleaseStore(spark, tempfile.mkdtemp(dir=scratch))

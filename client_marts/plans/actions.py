@@ -9,8 +9,9 @@ from client_marts.functions.expressions import safe_ratio
 from client_marts.operators.ordering import positions
 from client_marts.operators.periods import at_anchor, revenue_date, split_observations
 from client_marts.operators.relational import select_run
+from client_marts.operators.windows import period_over_period
 from client_marts.plans.clv import clv_cohort_summary
-from client_marts.plans.marts import revenue_period_over_period
+from client_marts.plans.marts import client_period_totals
 from client_marts.plans.segments import single_segment_months
 
 HIGH_RISK = 0.5
@@ -32,27 +33,43 @@ def _turned(trigger: Column, before: Column, now: Column, high_risk: float) -> C
             .otherwise(before != now))
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with all of a key in one partition, dealt over as many as the session asks for.
+
+    A number that is given is kept: small partitions are not joined into a few that fill a task's memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def client_triggers(scores: DataFrame, clv: DataFrame, business_segment: DataFrame, client_revenue: DataFrame,
                     sample_id: int = 1, model_id: int = 2, high_risk: float = HIGH_RISK) -> DataFrame:
     """Months in which a client's churn risk, CLV cohort, business segment or revenue growth turned.
 
-    The four series are compared in one pass: each value with the client's value at its preceding date,
-    whatever the gap, so a client's first date never is an event.  ``churn_risk``: the score reached
+    Each value is compared with the client's value at its preceding date in the same series, whatever the
+    gap, so a client's first date never is an event.  ``churn_risk``: the score reached
     ``high_risk``.  ``growth_lost``: revenue no longer grows over 3 periods.  ``cohort_change`` and
     ``segment_change``: the value differs; only actual CLV months count, and only months with a single
     business segment.  Values that are null, and scores outside 0 to 1, are passed over.
+
+    Growth has one value per client and date, in the order that its sums need anyway, so it is compared
+    there; only the other series are reduced to one value per date first.
     """
     risk = select_run(scores, sample_id=sample_id, model_id=model_id).where(F.col("score").between(0, 1))
-    growth = revenue_period_over_period(client_revenue.where(F.col("client_id").isNotNull()), horizons=(3,))
-    series = (_series(risk, "churn_risk", "score")
-              .unionByName(_series(split_observations(clv)[0], "cohort_change", "micro_segment_id"))
-              .unionByName(_series(single_segment_months(business_segment), "segment_change", "segment"))
-              .unionByName(_series(growth, "growth_lost", "flag_3")))
-    once = series.groupBy("client_id", "trigger_type", "reporting_date").agg(F.max("value").alias("to_value"))
-    history = Window.partitionBy("client_id", "trigger_type").orderBy("reporting_date")
-    moves = once.withColumn("from_value", F.lag("to_value").over(history))
-    return (moves.where(_turned(F.col("trigger_type"), F.col("from_value"), F.col("to_value"), high_risk))
-            .select("client_id", "reporting_date", "trigger_type", "from_value", "to_value"))
+    delivered = (_series(risk, "churn_risk", "score")
+                 .unionByName(_series(split_observations(clv)[0], "cohort_change", "micro_segment_id"))
+                 .unionByName(_series(single_segment_months(business_segment), "segment_change", "segment")))
+    totals = client_period_totals(client_revenue.where(F.col("client_id").isNotNull() & F.col("reporting_date").isNotNull()))
+    growth = _series(period_over_period(_dealt(totals, "client_id"), horizons=(3,)), "growth_lost", "flag_3")
+    keys = ["client_id", "trigger_type"]
+    once = _dealt(delivered, *keys).groupBy(*keys, "reporting_date").agg(F.max("value").alias("value"))
+
+    def moves(series: DataFrame, *by: str) -> DataFrame:
+        before = F.lag("value").over(Window.partitionBy(*by).orderBy("reporting_date"))
+        return (series.withColumn("from_value", before)
+                .where(_turned(F.col("trigger_type"), F.col("from_value"), F.col("value"), high_risk))
+                .select("client_id", "reporting_date", "trigger_type", "from_value", F.col("value").alias("to_value")))
+
+    return moves(once, *keys).unionByName(moves(growth, "client_id"))
 
 
 # --------------------------------------------------------------------------- products

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from client_marts.plans import actions, quality, revenue
 from tests.helpers import collect_sorted, loaded, money, month, revenue_rows, table
@@ -52,6 +53,17 @@ def test_growth_trigger_fires_once_when_growth_ends(spark, inputs):
     assert _found(actions.client_triggers(*inputs.values())) == {(1, month(10), "growth_lost"): (1.0, 0.0)}
 
 
+def test_triggers_spread_clients_over_all_partitions(spark, inputs):
+    inputs["client_revenue"] = table(spark, "client_revenue", revenue_rows({c: ([1, 1, 1, 5, 5, 5, 1, 1, 1], 1) for c in range(200)}))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        found = actions.client_triggers(*inputs.values()).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(found) == 200 and len({row.task for row in found}) == 16
+
+
 def _plain_offers(held: dict[int, set[int]]) -> dict:
     out = {}
     for client, own in held.items():
